@@ -31,3 +31,26 @@ def compare_cohorts(spark: SparkSession, root: str, control: str = "control") ->
     """Plays per user by cohort, with lift and Welch's t against the control."""
     use_utc(spark)
     return audience.compare_cohorts(tables.nested_events(spark, root), control=control)
+
+
+# Reference SQL (DuckDB) for the cohort jobs; the tests compare with it.
+
+MERGE_COHORTS_SQL = """
+SELECT userId, list_sort(list(DISTINCT tag)) AS tags, count(*) AS records
+FROM nested_events WHERE userId IS NOT NULL AND tag IS NOT NULL
+GROUP BY userId HAVING count(DISTINCT tag) >= 2
+"""
+
+COMPARE_COHORTS_SQL = """
+WITH users AS (
+  SELECT tag, userId, count(*) FILTER (WHERE record_type = 'Listen') AS m
+  FROM nested_events WHERE userId IS NOT NULL AND tag IS NOT NULL GROUP BY tag, userId),
+per_tag AS (
+  SELECT tag, count(*) AS users, avg(m) AS mean, var_samp(m) AS variance FROM users GROUP BY tag),
+ctl AS (SELECT * FROM per_tag WHERE tag = 'control')
+SELECT p.tag, p.users, p.mean, p.variance,
+       CASE WHEN p.tag = 'control' THEN 0.0 ELSE p.mean / nullif(c.mean, 0) - 1 END AS lift,
+       CASE WHEN p.tag = 'control' THEN NULL
+            ELSE (p.mean - c.mean) / nullif(sqrt(p.variance / p.users + c.variance / c.users), 0) END AS welch_t
+FROM per_tag p LEFT JOIN ctl c ON true
+"""

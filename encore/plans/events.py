@@ -228,3 +228,19 @@ def user_level_history(spark: SparkSession, root: str) -> DataFrame:
 def heavy_users(spark: SparkSession, root: str, threshold: int = 60) -> DataFrame:
     """Accounts with implausibly many requests in an hour."""
     return audience.heavy_users(_page_views(spark, root), threshold)
+
+
+# Reference SQL (DuckDB) for jobs over the raw records; the tests compare with it.
+
+DUPLICATE_MESSAGES_SQL = """
+SELECT topic, value, count(*) AS copies, min(timestamp) AS first_timestamp,
+       max(timestamp) AS last_timestamp
+FROM topic_messages WHERE value IS NOT NULL GROUP BY topic, value HAVING count(*) >= 2
+"""
+
+HOURLY_TOPIC_VOLUME_SQL = """
+SELECT topic, date_trunc('hour', timestamp) AS hour_start, count(*) AS messages,
+       count(*) FILTER (WHERE value IS NULL OR octet_length(value) = 0) AS empty,
+       CAST(coalesce(sum(octet_length(value)), 0) AS BIGINT) AS bytes
+FROM topic_messages GROUP BY topic, date_trunc('hour', timestamp)
+"""

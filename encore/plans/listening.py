@@ -125,3 +125,76 @@ def dashboard_metrics(spark: SparkSession, root: str) -> DataFrame:
         F.sum("plays").over(w).alias("plays_to_date"),
         F.sum("seconds").over(w).alias("seconds_to_date"),
     )
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names)
+# stating what the jobs above return; the tests compare the jobs with it.
+
+SONG_PLAY_COUNTS_SQL = """
+SELECT artist, song, count(*) AS plays, count(DISTINCT userId) AS listeners,
+       sum(CAST(duration AS DOUBLE)) AS seconds
+FROM lake_listens GROUP BY artist, song
+"""
+
+ARTIST_PLAY_COUNTS_SQL = """
+SELECT artist, count(*) AS plays, count(DISTINCT userId) AS listeners,
+       count(DISTINCT song) AS songs, sum(CAST(duration AS DOUBLE)) AS seconds
+FROM lake_listens GROUP BY artist
+"""
+
+LISTENING_SUMMARY_SQL = """
+SELECT count(*) AS plays, count(DISTINCT userId) AS users,
+       (SELECT count(*) FROM (SELECT DISTINCT artist, song FROM warehouse_listens
+                              WHERE artist IS NOT NULL AND song IS NOT NULL)) AS songs,
+       count(DISTINCT artist) AS artists, sum(duration) AS total_seconds,
+       avg(duration) AS mean_seconds
+FROM warehouse_listens
+"""
+
+LISTENING_BREAKDOWN_SQL = """
+SELECT CASE grouping(state, city, gender, auth, year, month, day, hour)
+         WHEN 63 THEN 'place' WHEN 223 THEN 'gender' WHEN 239 THEN 'auth'
+         WHEN 240 THEN 'hour' WHEN 255 THEN 'total' END AS grouping,
+       state, city, gender, auth, year, month, day, hour,
+       count(*) AS plays, count(DISTINCT userId) AS listeners, sum(duration) AS seconds
+FROM warehouse_listens
+GROUP BY GROUPING SETS ((state, city), (gender), (auth), (year, month, day, hour), ())
+"""
+
+TOP_SONGS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY plays DESC, artist ASC NULLS LAST, song ASC) AS INTEGER) AS rank,
+       artist, song, plays
+FROM (SELECT artist, song, count(*) AS plays FROM warehouse_listens
+      WHERE song IS NOT NULL GROUP BY artist, song)
+ORDER BY plays DESC, artist ASC NULLS LAST, song ASC LIMIT 10
+"""
+
+TOP_SONGS_PER_STATE_SQL = """
+SELECT state, rank, artist, song, plays FROM (
+  SELECT state, artist, song, plays,
+         CAST(row_number() OVER (PARTITION BY state
+              ORDER BY plays DESC, artist ASC NULLS LAST, song ASC) AS INTEGER) AS rank
+  FROM (SELECT state, artist, song, count(*) AS plays FROM warehouse_listens
+        WHERE state IS NOT NULL AND song IS NOT NULL GROUP BY state, artist, song))
+WHERE rank <= 5
+"""
+
+LISTENER_GEOGRAPHY_SQL = """
+SELECT state, city, count(*) AS plays, count(DISTINCT userId) AS listeners,
+       avg(CAST(latitude AS DOUBLE)) AS mean_latitude, avg(CAST(longitude AS DOUBLE)) AS mean_longitude
+FROM lake_listens GROUP BY state, city
+"""
+
+# Event time from ts: a whole number of epoch milliseconds within years 1..9999.
+_LAKE_T = """
+(SELECT *, CASE WHEN regexp_full_match(ts, '-?[0-9]{1,19}')
+                 AND try_cast(ts AS BIGINT) BETWEEN -62135596800000 AND 253402300799999
+            THEN make_timestamp(try_cast(ts AS BIGINT) * 1000) END AS t
+ FROM lake_listens)
+"""
+
+PLAYS_BY_LEVEL_SQL = f"""
+SELECT CAST(t AS DATE) AS date, level, count(*) AS plays, count(DISTINCT userId) AS listeners,
+       sum(CAST(duration AS DOUBLE)) AS seconds
+FROM {_LAKE_T} WHERE t IS NOT NULL GROUP BY CAST(t AS DATE), level
+"""

@@ -67,3 +67,18 @@ def reconcile_lake_warehouse(spark: SparkSession, root: str, start=None, end=Non
     out = warehouse.reconcile(tables.lake_listens(spark, root), tables.warehouse_listens(spark, root),
                               start, end)
     return out.select(*[F.col(c).cast("long").alias(c) for c in out.columns])
+
+
+# Reference SQL (DuckDB) for the reconciliation; the tests compare with it.
+
+RECONCILE_LAKE_WAREHOUSE_SQL = """
+WITH l AS (SELECT CAST(year AS BIGINT) y, CAST(month AS BIGINT) m, CAST(day AS BIGINT) d,
+                  CAST(hour AS BIGINT) h, count(*) AS n FROM lake_listens
+           WHERE year IS NOT NULL AND month IS NOT NULL AND day IS NOT NULL AND hour IS NOT NULL
+           GROUP BY ALL),
+w AS (SELECT year y, month m, day d, hour h, count(*) AS n FROM warehouse_listens GROUP BY ALL)
+SELECT coalesce(l.y, w.y) AS year, coalesce(l.m, w.m) AS month, coalesce(l.d, w.d) AS day,
+       coalesce(l.h, w.h) AS hour, coalesce(l.n, 0) AS lake_rows, coalesce(w.n, 0) AS warehouse_rows
+FROM l FULL OUTER JOIN w ON l.y = w.y AND l.m = w.m AND l.d = w.d AND l.h = w.h
+WHERE coalesce(l.n, 0) <> coalesce(w.n, 0)
+"""
