@@ -4,11 +4,14 @@ reconciliation."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore import schemas
-from encore.operators import encode, quality, warehouse
+from encore.operators import decode, encode, lake, quality, warehouse
 from encore.session import scratch_dir, use_utc
 from encore.sources import avro, tables
 
@@ -37,14 +40,29 @@ def avro_archive_roundtrip(spark: SparkSession, root: str, path: str | None = No
     return avro.read_archive(spark, path)
 
 
+def _quarantine_topic(messages: DataFrame, topic: str, lake_root: str, quarantine_root: str) -> None:
+    checked = quality.validate_events(messages, topic).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        valid = checked.where(F.col("valid")).select("value")
+        lake.write_lake(decode.enrich_events(valid, topic), f"{lake_root}/{topic}")
+        (checked.where(~F.col("valid")).select("topic", "partition", "offset", "value", "reasons")
+         .write.mode("append").parquet(f"{quarantine_root}/{topic}"))
+    finally:
+        checked.unpersist()
+
+
 def quarantine(spark: SparkSession, messages: DataFrame, lake_root: str, quarantine_root: str) -> DataFrame:
     """Send each topic's valid rows to its lake folder and its rejects, with
-    raw value and reasons, to its quarantine folder; return the verdicts."""
-    from encore.operators import lake
-    for topic in schemas.TOPICS:
-        valid, rejects = quality.split_valid(messages, topic)
-        lake.write_lake(valid, f"{lake_root}/{topic}")
-        rejects.write.mode("append").parquet(f"{quarantine_root}/{topic}")
+    raw value and reasons, to its quarantine folder; return the verdicts.
+
+    Each topic is validated once (kept in memory, spilling to disk, for its
+    two writes); the four topics are independent jobs submitted together so
+    that their small writes share the cluster.
+    """
+    with ThreadPoolExecutor(max_workers=len(schemas.TOPICS)) as pool:
+        for f in [pool.submit(_quarantine_topic, messages, t, lake_root, quarantine_root)
+                  for t in schemas.TOPICS]:
+            f.result()
     return quality.validate_all(messages)
 
 
