@@ -188,4 +188,4 @@ def rebuild_hours(spark: SparkSession, rows: DataFrame, path: str, hours: Sequen
     missing = [dict(zip(PCOLS, h)) for h in hours if tuple(h) not in present]
     empty_partitions(spark, path, schema, missing)
     back = tables.read_lake(spark, path, schema)
-    return back.join(F.broadcast(wanted), PCOLS, "left_semi")
+    return back.join(F.broadcast(wanted), PCOLS, "left_semi").select(*[f.name for f in schema.fields])
