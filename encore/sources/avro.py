@@ -8,7 +8,8 @@ folder back with the declared schema.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from encore import schemas
 
@@ -17,13 +18,48 @@ from encore import schemas
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
 
+# Key order of the detail maps as the producer writes them.
+DETAIL_KEY_ORDER = {
+    "userDetails": ["firstName", "lastName", "gender", "registration", "city", "state", "zip"],
+    "deviceDetails": ["userAgent", "lon", "lat"],
+}
+
+
+def producer_order(m: Column, keys: list[str]) -> Column:
+    """Entries of map ``m`` in the producer's key order; other keys follow by name.
+
+    Spark's Avro writer keeps map entries in a hash map, so the entry order in
+    the files is not the row's; reading restores the producer's order.
+    """
+    order = F.array(*[F.lit(k) for k in keys])
+    big = F.lit(len(keys) + 1)
+
+    def rank(e: Column) -> Column:
+        pos = F.array_position(order, e["key"])
+        return F.when(pos == 0, big).otherwise(pos)
+
+    def cmp(a: Column, b: Column) -> Column:
+        ra, rb = rank(a), rank(b)
+        return (F.when(ra != rb, (ra - rb).cast("int"))
+                .when(a["key"] < b["key"], F.lit(-1)).when(a["key"] > b["key"], F.lit(1))
+                .otherwise(F.lit(0)))
+
+    return F.map_from_entries(F.array_sort(F.map_entries(m), cmp))
+
+
 def write_archive(df: DataFrame, path: str, mode: str = "append") -> None:
     df.write.format(AVRO_FORMAT).mode(mode).save(path)
 
 
+def _ordered(df: DataFrame) -> DataFrame:
+    return df.select(*[
+        producer_order(F.col(c), DETAIL_KEY_ORDER[c]).alias(c) if c in DETAIL_KEY_ORDER else F.col(c)
+        for c in df.columns])
+
+
 def read_archive(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    return spark.read.format(AVRO_FORMAT).schema(schema or schemas.NESTED_SCHEMA).load(path)
+    return _ordered(spark.read.format(AVRO_FORMAT).schema(schema or schemas.NESTED_SCHEMA).load(path))
 
 
 def read_archive_stream(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    return spark.readStream.format(AVRO_FORMAT).schema(schema or schemas.NESTED_SCHEMA).load(path)
+    return _ordered(spark.readStream.format(AVRO_FORMAT).schema(schema or schemas.NESTED_SCHEMA).load(path))

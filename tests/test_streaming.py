@@ -28,8 +28,9 @@ def _bag(df):
 def test_stream_ingest_equals_batch_and_restart_adds_nothing(spark, messages):
     base = scratch_dir(spark, "t-ingest")
     listen = messages.where(F.col("topic") == schemas.LISTEN)
-    half = listen.where(F.col("offset") % 2 == 0)
-    other = listen.where(F.col("offset") % 2 == 1)
+    cut = listen.agg(F.percentile_approx("timestamp", 0.5).alias("c")).first()["c"]
+    half = listen.where(F.col("timestamp") <= F.lit(cut))
+    other = listen.where(F.col("timestamp") > F.lit(cut))
     src = {"path": f"{base}/in"}
     half.write.mode("append").parquet(f"{base}/in")
     ingest.drain([ingest.start_ingest(spark, src, schemas.LISTEN, f"{base}/lake", f"{base}/ck",
