@@ -214,24 +214,35 @@ def play_completion(listens: DataFrame, bucket_seconds: int = 3600) -> DataFrame
     ).withColumn("rate", F.col("complete") / F.col("considered"))
 
 
-def similar_songs(listens: DataFrame, k: int = 10, min_shared: int = 2) -> DataFrame:
+def similar_songs(listens: DataFrame, k: int = 10, min_shared: int = 2,
+                  block_songs: int = 2000) -> DataFrame:
     """The ``k`` most similar songs to each song by cosine over shared sessions.
 
-    Plays are reduced to distinct ``(session, song)`` pairs; each co-occurring
-    pair is produced once (``a < b``) by an equi-join on the session and
-    counted by a partial aggregate.  Adaptive
-    execution splits a session that holds very many songs across tasks (skew
-    join).  Cosine needs every co-occurring pair, so the work grows with the
-    sum over sessions of distinct songs squared.
+    Plays are reduced to distinct ``(session, song)`` pairs.  Every
+    co-occurring pair ``a < b`` must be counted, so a session's songs are
+    split into ``B = ceil(songs / block_songs)`` hash blocks and the self-join
+    runs on ``(session, block of a, block of b)``: each pair meets exactly once,
+    and no join group holds more than about ``block_songs`` songs a side, so a
+    session with very many songs is spread over ``B * B`` tasks instead of
+    one.  Small sessions have one block and are not replicated.  Pair counts
+    are combined by a partial aggregate; the work grows with the sum over
+    sessions of distinct songs squared, which exact cosine requires.
     """
     pairs = (listens.where(F.col("artist").isNotNull() & F.col("song").isNotNull()
                            & F.col("sessionId").isNotNull())
              .select("sessionId", *SONG).distinct())
     sizes = pairs.groupBy(*SONG).agg(F.count(F.lit(1)).alias("n"))
-    a = pairs.select("sessionId", F.col("artist").alias("a_artist"), F.col("song").alias("a_song"))
-    b = pairs.select("sessionId", F.col("artist").alias("b_artist"), F.col("song").alias("b_song"))
+    per_session = pairs.groupBy("sessionId").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(block_songs)).cast("int").alias("_b"))
+    blocked = pairs.join(per_session, "sessionId").withColumn(
+        "_mine", F.pmod(F.xxhash64("artist", "song"), F.col("_b")).cast("int"))
+    others = F.explode(F.sequence(F.lit(0), F.col("_b") - 1))
+    a = blocked.select("sessionId", F.col("artist").alias("a_artist"), F.col("song").alias("a_song"),
+                       F.col("_mine").alias("_x"), others.alias("_y"))
+    b = blocked.select("sessionId", F.col("artist").alias("b_artist"), F.col("song").alias("b_song"),
+                       others.alias("_x"), F.col("_mine").alias("_y"))
     first = F.struct("a_artist", "a_song") < F.struct("b_artist", "b_song")
-    co = (a.join(b, "sessionId").where(first)
+    co = (a.join(b, ["sessionId", "_x", "_y"]).where(first)
           .groupBy("a_artist", "a_song", "b_artist", "b_song")
           .agg(F.count(F.lit(1)).alias("shared"))
           .where(F.col("shared") >= min_shared))

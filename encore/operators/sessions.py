@@ -243,19 +243,30 @@ def sessionize(page_views: DataFrame, gap_seconds: float = 1800, bucket_seconds:
                            F.col("session_number").cast("int").alias("session_number"))
 
 
-def sample_sessions(page_views: DataFrame, fraction: float = 0.1, seed: int = 7) -> DataFrame:
+def sample_sessions(page_views: DataFrame, fraction: float = 0.1, seed: int = 7,
+                    accuracy: int = 100_000) -> DataFrame:
     """A repeatable stratified sample of whole sessions.
 
-    Each session is kept when a seeded hash of its id falls below
-    ``fraction``; the stratum is the level of its first row.  The choice is per
-    session, so a session is sampled whole, and the same seed and input give
-    the same sample on any cluster.
+    Every session gets a seeded hash ``u`` in [0, 1) of its id and a stratum,
+    the level of its first row.  Per stratum, the ``fraction`` quantile of
+    ``u`` (a mergeable ``percentile_approx`` sketch with rank error at most
+    n / ``accuracy``) is the threshold, and sessions at or below it are
+    chosen: the count per stratum is n * fraction within that rank error, the
+    choice is per session (so sessions are sampled whole), and the same seed
+    and input give the same sample on any cluster.
     """
     rows = session_rows(page_views)
-    strata = rows.groupBy("sessionId").agg(F.min_by("level", _order_key()).alias("stratum"))
     u = (F.xxhash64(F.col("sessionId"), F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1))
          / F.lit(float(1 << 53)))
-    chosen = strata.where(u < F.lit(fraction))
+    strata = rows.groupBy("sessionId").agg(F.min_by("level", _order_key()).alias("stratum")) \
+        .withColumn("_u", u)
+    cut = strata.groupBy(F.col("stratum").alias("_s")).agg(
+        F.percentile_approx("_u", fraction, accuracy).alias("_cut"),
+        F.count(F.lit(1)).alias("_n"))
+    # A stratum too small to expect half a chosen session keeps none.
+    chosen = strata.join(cut, F.col("stratum").eqNullSafe(F.col("_s"))) \
+        .where((F.col("_u") <= F.col("_cut")) & (F.col("_n") * F.lit(fraction) >= F.lit(0.5))) \
+        .select("sessionId", "stratum")
     return rows.join(chosen, "sessionId").select("sessionId", "partition", "offset", "stratum")
 
 

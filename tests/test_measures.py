@@ -8,6 +8,7 @@ import math
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from encore import schemas
@@ -43,11 +44,12 @@ def test_listening_streaks(spark):
     assert got == {7: (7, 3, dt.date(2024, 1, 1)), 8: (2, 2, dt.date(2024, 1, 4))}
 
 
-def test_similar_songs_brute_force(spark, sf001):
+@pytest.mark.parametrize("block", [2000, 3])
+def test_similar_songs_brute_force(spark, sf001, block):
     lake = spark.read.parquet(f"{sf001}/lake_listens.parquet")
     got = {(r["artist"], r["song"], r["rank"]): (r["similar_artist"], r["similar_song"], r["shared"],
                                                   round(r["cosine"], 12))
-           for r in listening.similar_songs(lake, k=10, min_shared=2).collect()}
+           for r in listening.similar_songs(lake, k=10, min_shared=2, block_songs=block).collect()}
     sets = defaultdict(set)
     for r in lake.where(F.col("artist").isNotNull() & F.col("song").isNotNull()
                         & F.col("sessionId").isNotNull()).select("artist", "song", "sessionId").collect():

@@ -202,3 +202,18 @@ def test_session_gaps(views):
     assert set(got) == set(want)
     for u in want:
         assert got[u][0] == want[u][0] and math.isclose(got[u][1], want[u][1], rel_tol=1e-9)
+
+
+def test_sample_is_whole_sessions_within_bound(views):
+    pv, rows = views
+    sample = sessions.sample_sessions(pv, fraction=0.1, seed=11)
+    got = sample.collect()
+    chosen = {r["sessionId"] for r in got}
+    per = _by_session(rows)
+    assert len(got) == sum(len(per[s]) for s in chosen)
+    strata = Counter(rs[0]["level"] for rs in per.values())
+    picked = Counter(per[s][0]["level"] for s in chosen)
+    for level, n in strata.items():
+        assert abs(picked[level] - n * 0.1) <= 3 * math.sqrt(n * 0.1 * 0.9) + 1
+    again = {r["sessionId"] for r in sessions.sample_sessions(pv, fraction=0.1, seed=11).collect()}
+    assert again == chosen
