@@ -111,17 +111,24 @@ def unique_payloads(messages: DataFrame, topic: str) -> DataFrame:
     the smallest ``(partition, offset)``.
 
     A hash aggregate with map-side combine: a payload sent many times is
-    reduced within each task before the shuffle.  NULL payloads are kept apart
-    (they decode to NULL rows and are dropped by the time filters downstream).
+    reduced within each task before the shuffle.  The position is packed into
+    one exact, non-negative decimal, (partition + 2^31) * 2^64 + (offset +
+    2^63), so the minimum is a plain numeric aggregate rather than a sort over
+    the payload bytes; integer division unpacks it.  NULL payloads are left
+    out.
     """
+    dec = "decimal(38,0)"
+    span, p0, o0 = (f"cast({v} as {dec})" for v in (2 ** 64, 2 ** 31, 2 ** 63))
+    pos = F.expr(f"(cast(partition as {dec}) + {p0}) * {span} + (cast(offset as {dec}) + {o0})")
     picked = (
         messages.where((F.col("topic") == F.lit(topic)) & F.col("value").isNotNull())
         .groupBy("topic", "value")
-        .agg(F.min(F.struct("partition", "offset", "timestamp")).alias("_first"))
-    )
-    return picked.select(
-        "topic", "value", "_first.partition", "_first.offset", "_first.timestamp"
+        .agg(F.min(pos).alias("_pos"))
     )
+    high = f"(_pos div {span})"
+    partition = F.expr(f"cast({high} - {p0} as int)")
+    offset = F.expr(f"cast(_pos - cast({high} as {dec}) * {span} - {o0} as bigint)")
+    return picked.select("topic", "value", partition.alias("partition"), offset.alias("offset"))
 
 
 def page_views(messages: DataFrame, keep: Sequence[str] = ("partition", "offset")) -> DataFrame:

@@ -14,9 +14,11 @@ order:
    neighbours and gives running totals;
 4. a join on ``(key, bucket)`` brings the edge values back to the rows.
 
-Steps 1 and 4 share one hash partitioning on ``(key, bucket)``; only the
-bucket summary, whose size grows with the number of buckets and not with the
-number of rows, is repartitioned by key.  The ordering must be total (add
+The windowed rows of step 1 are checkpointed in the shared checkpoint folder,
+so the input is computed once for both branches and keeps its ``(key,
+bucket)`` partitioning for steps 2 and 4; only the bucket summary, whose size
+grows with the number of buckets and not with the number of rows, is
+repartitioned by key.  The ordering must be total (add
 unique tie-breakers such as ``partition, offset``) so that all steps agree.
 """
 
@@ -27,6 +29,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from encore.session import cut_lineage
+
 
 def hour_bucket(t: str | Column = "t", seconds: int = 3600) -> Column:
     """Bucket number of a timestamp: whole ``seconds``-long spans since the epoch."""
@@ -57,17 +61,22 @@ def with_neighbors(
     rows = df.withColumn(b, bucket)
     w = Window.partitionBy(*keys, b).orderBy(*order)
     vals = F.struct(*[F.col(c) for c in carry])
-    ordkey = F.struct(*[F.col(c) for c in order])
-    rows = rows.withColumn("_in_prev", F.lag(vals).over(w)).withColumn(
-        "_in_next", F.lead(vals).over(w)
-    )
-    if running_count:
-        rows = rows.withColumn("_in_idx", F.row_number().over(w))
-
-    edges = rows.groupBy(*keys, b).agg(
-        F.min_by(vals, ordkey).alias("_first"),
-        F.max_by(vals, ordkey).alias("_last"),
-        F.count(F.lit(1)).alias("_n"),
+    rows = (rows.withColumn("_vals", vals)
+            .withColumn("_in_prev", F.lag("_vals").over(w))
+            .withColumn("_in_next", F.lead("_vals").over(w))
+            .withColumn("_in_idx", F.row_number().over(w)))
+    # The windowed rows feed two branches (the rows themselves and their
+    # bucket edges); a reliable checkpoint computes the input once, keeps its
+    # (key, bucket) partitioning for the edge aggregate, and cuts the lineage.
+    rows = cut_lineage(rows)
+    vals = F.col("_vals")
+    # The first row of a bucket has no in-bucket predecessor, the last none
+    # after it.
+    edge_rows = rows.where(F.col("_in_prev").isNull() | F.col("_in_next").isNull())
+    edges = edge_rows.groupBy(*keys, b).agg(
+        F.max(F.when(F.col("_in_prev").isNull(), vals)).alias("_first"),
+        F.max(F.when(F.col("_in_next").isNull(), vals)).alias("_last"),
+        F.max("_in_idx").alias("_n"),
     )
     wb = Window.partitionBy(*keys).orderBy(b)
     edges = edges.select(
@@ -105,7 +114,7 @@ def running_sum(
     b = "_bucket"
     rows = df.withColumn(b, bucket)
     w = Window.partitionBy(*keys, b).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.withColumn("_in_sum", F.sum(value).over(w))
+    rows = cut_lineage(rows.withColumn("_in_sum", F.sum(value).over(w)))
     totals = rows.groupBy(*keys, b).agg(F.sum(value).alias("_bsum"))
     wb = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select(*keys, b, F.coalesce(F.sum("_bsum").over(wb), F.lit(0)).alias("_before"))
