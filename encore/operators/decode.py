@@ -138,7 +138,12 @@ def page_views(messages: DataFrame, keep: Sequence[str] = ("partition", "offset"
     """
     once = unique_payloads(messages, schemas.PAGE_VIEW)
     rows = enrich_events(once, schemas.PAGE_VIEW, keep=keep, with_t=True)
-    return rows.where(F.col("t").isNotNull())
+    # A plain ``t IS NOT NULL`` only reads the payload, so the optimizer would
+    # push it below the dedupe aggregate and re-parse every copy for each
+    # reference to ``t``.  Tying it to the aggregate's output keeps the filter
+    # above the dedupe, on distinct payloads.
+    anchor = F.col("partition").isNotNull() if "partition" in keep else F.lit(True)
+    return rows.where(F.col("t").isNotNull() == anchor)
 
 
 def warehouse_projection(df: DataFrame) -> DataFrame:

@@ -44,7 +44,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         )
     root = tempfile.mkdtemp(prefix="encore-ckpt-")
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
     return root
 
 
