@@ -170,6 +170,16 @@ def heavy_users(page_views: DataFrame, threshold: int = 60) -> DataFrame:
             .where(F.col("events") > threshold))
 
 
+def tag_datasets(datasets_by_tag: dict[str, DataFrame]) -> DataFrame:
+    """Label each dataset with its cohort tag and concatenate them by column
+    name (columns missing from a dataset become NULL)."""
+    out = None
+    for tag, df in datasets_by_tag.items():
+        part = df.withColumn("tag", F.lit(tag))
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    return out
+
+
 def merge_cohorts(records: DataFrame) -> DataFrame:
     """User ids that occur under two or more cohort tags, with their tags and
     record count."""

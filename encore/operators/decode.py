@@ -106,6 +106,26 @@ def decode_topic(
     )
 
 
+def listen_events(messages: DataFrame) -> DataFrame:
+    """Song plays: the ``listen_events`` records decoded and enriched."""
+    return decode_topic(messages, schemas.LISTEN, with_t=False)
+
+
+def auth_events(messages: DataFrame) -> DataFrame:
+    """Login attempts: the ``auth_events`` records decoded and enriched."""
+    return decode_topic(messages, schemas.AUTH, with_t=False)
+
+
+def page_view_events(messages: DataFrame) -> DataFrame:
+    """Page requests: the ``page_view_events`` records decoded and enriched."""
+    return decode_topic(messages, schemas.PAGE_VIEW, with_t=False)
+
+
+def status_change_events(messages: DataFrame) -> DataFrame:
+    """Account status changes: the ``status_change_events`` records decoded and enriched."""
+    return decode_topic(messages, schemas.STATUS_CHANGE, with_t=False)
+
+
 def unique_payloads(messages: DataFrame, topic: str) -> DataFrame:
     """One record per byte-identical payload of a topic, keeping the copy with
     the smallest ``(partition, offset)``.

@@ -9,8 +9,6 @@ are safe; ``mode="append"`` adds the rows again, as a plain append does.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,6 +49,15 @@ def read_hour(spark: SparkSession, lake_path: str, logical_time) -> DataFrame:
     return tables.read_lake(spark, lake_path).where(hour_predicate(hour_partition(logical_time)))
 
 
+def partition_files(spark: SparkSession, lake_path: str, logical_time) -> DataFrame:
+    """The Parquet files of the hour a run at ``logical_time`` loads, with
+    their size and row count (one aggregate over the pruned scan)."""
+    rows = read_hour(spark, lake_path, logical_time)
+    return rows.groupBy(F.col("_metadata.file_path").alias("file"),
+                        F.col("_metadata.file_size").alias("bytes")).agg(
+        F.count(F.lit(1)).alias("rows"))
+
+
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
     """The fact table, columns in warehouse order."""
     df = spark.read.schema(schemas.WAREHOUSE_SCHEMA).parquet(path)
@@ -140,11 +147,3 @@ def backfill(spark: SparkSession, lake_rows: DataFrame, fact_path: str, start=No
         *HOUR, "lake_rows", "warehouse_rows_before",
         F.coalesce("warehouse_rows_after", F.lit(0)).alias("warehouse_rows_after"))
 
-
-def hours_between(start: dt.datetime, end: dt.datetime) -> Sequence[dict]:
-    """Partition labels of every hour in ``[start, end)``."""
-    out, t = [], start
-    while t < end:
-        out.append(hour_partition(t + dt.timedelta(hours=1)))
-        t += dt.timedelta(hours=1)
-    return out

@@ -112,3 +112,12 @@ def test_backfill_empties_hours_only_in_warehouse(spark):
     report = warehouse.backfill(spark, rows, fact).collect()
     assert sorted((r["hour"], r["lake_rows"], r["warehouse_rows_after"]) for r in report) == [(3, 1, 1), (8, 0, 0)]
     assert warehouse.read_fact(spark, fact).count() == 1
+
+
+def test_partition_files_of_an_hour(spark):
+    rows = _lake_rows(spark, [BASE + 23 * H + i for i in range(4)], extra_null=0)
+    path = scratch_dir(spark, "t-files")
+    rows.repartition(2).write.partitionBy(*schemas.PARTITION_COLUMNS).parquet(path)
+    files = warehouse.partition_files(spark, path, "2024-01-02 00:30:00").collect()
+    assert sum(r["rows"] for r in files) == 4
+    assert all("load_hour=24" in r["file"] and r["bytes"] > 0 for r in files)

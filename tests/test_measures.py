@@ -145,3 +145,12 @@ def test_dimension_upsert_equals_profiles(spark, sf001):
     got = dimension.merge_batch(spark, path, messages.where(F.col("timestamp") >= cut), "late")
     want = audience.user_profiles(decode.page_views(messages))
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.select(*got.columns).collect()))
+
+
+def test_tag_datasets_and_merge(spark):
+    a = spark.createDataFrame([(1, "x"), (2, "y")], "userId long, record_type string")
+    b = spark.createDataFrame([(2,), (3,)], "userId long")
+    merged = audience.tag_datasets({"control": a, "test": b})
+    assert merged.count() == 4
+    got = {r["userId"]: (r["tags"], r["records"]) for r in audience.merge_cohorts(merged).collect()}
+    assert got == {2: (["control", "test"], 2)}
