@@ -7,25 +7,21 @@ latest version.  State is evicted once the watermark passes a window, which
 bounds it by the lateness.  Exact distinct users are kept as per-(window,
 user) counters in the stream and rolled up when read.
 
-Dropping resent copies keeps, per payload, only the broker time of its last
-copy, for at most the horizon (``applyInPandasWithState`` over hash buckets of
-payloads, with event-time timeouts), so the state is bounded by the payloads
-seen within the horizon.
+Dropping resent copies (:mod:`encore.streaming.resent`) keeps, per payload,
+only the broker time of its last copy within the horizon, so its state is
+bounded by the payloads seen within the horizon.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from encore import schemas
 from encore.operators import decode
 from encore.session import scratch_dir, use_utc
 from encore.sources import tables, topics
-from encore.streaming import ingest
+from encore.streaming import ingest, resent
 
 
 # Streaming transforms ---------------------------------------------------------
@@ -84,67 +80,6 @@ def closed_sessions(stream: DataFrame, gap_seconds: float = 1800, lateness: str
 
 
 DEDUPE_OUT = "topic string, partition int, offset long, key binary, value binary, timestamp timestamp"
-DEDUPE_STATE = "payloads array<binary>, last_us array<long>"
-
-
-def _dedupe_group(horizon_us: int):
-    """One hash bucket of payloads per call: keep a message unless an earlier
-    message with the same payload (in state or in this batch) came at most
-    ``horizon_us`` before it; remember each payload's latest broker time and
-    forget payloads the watermark has passed by more than the horizon.
-
-    The step is a closure with no reference to this package, so Python
-    workers need only numpy and pandas to run it.
-    """
-    def step(key, pdfs, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        batch = pd.concat(list(pdfs), ignore_index=True)
-        ts = batch["timestamp"]
-        epoch = pd.Timestamp(0, tz="UTC") if getattr(ts.dt, "tz", None) is not None else pd.Timestamp(0)
-        us = ((ts - epoch) // pd.Timedelta(microseconds=1)).astype("int64")
-        batch = batch.assign(_us=us.to_numpy(), _v=batch["value"].map(bytes))
-        batch = batch.sort_values(["_v", "_us", "partition", "offset"], kind="stable")
-        known = dict(zip(state.get[0], state.get[1])) if state.exists else {}
-        prev_in_batch = batch.groupby("_v", sort=False)["_us"].shift(1)
-        prev_state = batch["_v"].map(known).astype("float64")
-        before = np.fmax(prev_in_batch.to_numpy(dtype="float64"), prev_state.to_numpy())
-        gap = batch["_us"].to_numpy(dtype="float64") - before
-        keep = np.isnan(before) | (gap > horizon_us)
-        newest = batch.groupby("_v", sort=False)["_us"].max()
-        for v, u in newest.items():
-            known[v] = max(u, known.get(v, u))
-        floor = state.getCurrentWatermarkMs() * 1000 - horizon_us
-        known = {v: u for v, u in known.items() if u >= floor}
-        if known:
-            state.update((list(known.keys()), [int(u) for u in known.values()]))
-            state.setTimeoutTimestamp(max(known.values()) // 1000 + horizon_us // 1000 + 1)
-        else:
-            state.remove()
-        out = batch[keep].drop(columns=["_us", "_v", "_bucket"])
-        if len(out):
-            yield out
-    return step
-
-
-def drop_resent(stream: DataFrame, horizon_seconds: int = 600, buckets: int = 256) -> DataFrame:
-    """Messages that are not copies: a copy repeats, byte for byte, the value of
-    an earlier message of its topic sent at most ``horizon_seconds`` before.
-    NULL values are never copies.
-
-    Payloads are grouped into ``buckets`` hash buckets per topic, so each
-    Python call handles a vectorised batch of payloads rather than one.
-    """
-    horizon_us = horizon_seconds * 1_000_000
-    cols = ["topic", "partition", "offset", "key", "value", "timestamp"]
-    base = stream.select(*cols).withWatermark("timestamp", f"{horizon_seconds} seconds")
-    nulls = base.where(F.col("value").isNull())
-    bucket = F.pmod(F.xxhash64("value"), F.lit(buckets))
-    kept = base.where(F.col("value").isNotNull()).withColumn("_bucket", bucket).groupBy(
-        "topic", "_bucket").applyInPandasWithState(
-        _dedupe_group(horizon_us), DEDUPE_OUT, DEDUPE_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    return kept.unionByName(nulls)
 
 
 # Keyed sinks ------------------------------------------------------------------
@@ -251,9 +186,8 @@ def stream_dedupe_messages(spark: SparkSession, root: str, horizon_seconds: int
     """Drop resent copies from the record stream and read back the kept records."""
     use_utc(spark)
     base = scratch_dir(spark, "dedupe")
-    stream = topics.read_topic(spark, _source(root))
-    q = (drop_resent(stream, horizon_seconds).writeStream.format("parquet")
-         .option("path", f"{base}/data").option("checkpointLocation", f"{base}/_checkpoint")
-         .outputMode("append").trigger(availableNow=True).start())
+    stream = topics.read_topic(spark, _source(root)).select(*resent.OUT_COLUMNS)
+    q = (stream.writeStream.foreachBatch(resent.batch_step(f"{base}/state", f"{base}/data", horizon_seconds))
+         .option("checkpointLocation", f"{base}/_checkpoint").trigger(availableNow=True).start())
     ingest.drain([q])
-    return spark.read.schema(DEDUPE_OUT).parquet(f"{base}/data")
+    return resent.read_kept(spark, f"{base}/data")

@@ -109,3 +109,35 @@ def test_stream_dedupe_matches_rule(spark, messages, sf0001):
                 keep.add((r["topic"], r["partition"], r["offset"]))
             last = r["timestamp"] if last is None else max(last, r["timestamp"])
     assert {(r["topic"], r["partition"], r["offset"]) for r in got.collect()} == keep
+
+
+def _kept_by_rule(rows, horizon):
+    by = defaultdict(list)
+    keep = set()
+    for r in rows:
+        if r["value"] is None:
+            keep.add((r["topic"], r["partition"], r["offset"]))
+        else:
+            by[(r["topic"], bytes(r["value"]))].append(r)
+    for group in by.values():
+        group.sort(key=lambda r: (r["timestamp"], r["partition"], r["offset"]))
+        for prev, r in zip([None] + group[:-1], group):
+            if prev is None or (r["timestamp"] - prev["timestamp"]).total_seconds() > horizon:
+                keep.add((r["topic"], r["partition"], r["offset"]))
+    return keep
+
+
+def test_dedupe_state_carries_across_batches(spark, messages):
+    from encore.streaming import resent
+    base = scratch_dir(spark, "t-dedupe")
+    cut = messages.agg(F.percentile_approx("timestamp", 0.5).alias("c")).first()["c"]
+    messages.where(F.col("timestamp") <= F.lit(cut)).coalesce(1).write.mode("append").parquet(f"{base}/in")
+    messages.where(F.col("timestamp") > F.lit(cut)).coalesce(1).write.mode("append").parquet(f"{base}/in")
+    stream = live.topics.read_topic(spark, {"path": f"{base}/in"}, max_per_trigger=1).select(*resent.OUT_COLUMNS)
+    q = (stream.writeStream.foreachBatch(resent.batch_step(f"{base}/state", f"{base}/out", 3600))
+         .option("checkpointLocation", f"{base}/ck").trigger(availableNow=True).start())
+    ingest.drain([q])
+    got = {(r["topic"], r["partition"], r["offset"]) for r in resent.read_kept(spark, f"{base}/out").collect()}
+    assert got == _kept_by_rule([r.asDict() for r in messages.collect()], 3600)
+    batch = {(r["topic"], r["partition"], r["offset"]) for r in resent.drop_copies(messages, 3600).collect()}
+    assert batch == got
