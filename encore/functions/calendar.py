@@ -70,8 +70,9 @@ def hour_start(t: Column | str) -> Column:
 
 
 def label_hour_start(year: Column, month: Column, day: Column, hour: Column) -> Column:
-    """Start of the clock hour that an hour label (1..24) stands for."""
-    return F.make_timestamp(
+    """Start of the clock hour that an hour label (1..24) stands for; NULL for
+    impossible labels."""
+    return F.try_make_timestamp(
         year.cast("int"), month.cast("int"), day.cast("int"),
         (hour - F.lit(1)).cast("int"), F.lit(0), F.lit(0),
     )

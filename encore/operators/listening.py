@@ -92,10 +92,6 @@ def listening_breakdown(fact: DataFrame, sets: dict[str, tuple[str, ...]] | None
     return agg.select(label.alias("grouping"), *cols, "plays", "listeners", "seconds")
 
 
-def _rank_order(measure: str) -> list[Column]:
-    return [F.col(measure).desc(), F.col("artist").asc_nulls_last(), F.col("song").asc_nulls_last()]
-
-
 def top_played(fact: DataFrame, k: int = 10, by: Sequence[str] = SONG,
                extra: dict[str, Column] | None = None) -> DataFrame:
     """The ``k`` most played keys; ties by key ascending, NULL last.

@@ -108,9 +108,7 @@ def reconcile(lake_rows: DataFrame, fact_rows: DataFrame, start=None, end=None)
     j = a.join(b, HOUR, "full_outer").select(
         *HOUR, F.coalesce("lake_rows", F.lit(0)).alias("lake_rows"),
         F.coalesce("warehouse_rows", F.lit(0)).alias("warehouse_rows"))
-    starts = F.try_make_timestamp(F.col("year").cast("int"), F.col("month").cast("int"),
-                                  F.col("day").cast("int"), (F.col("hour") - 1).cast("int"),
-                                  F.lit(0), F.lit(0))
+    starts = calendar.label_hour_start(F.col("year"), F.col("month"), F.col("day"), F.col("hour"))
     if start is not None:
         j = j.where(starts >= F.to_timestamp(F.lit(str(start))))
     if end is not None:

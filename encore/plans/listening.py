@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from encore.functions import calendar
 from encore.operators import listening
 from encore.session import use_utc
 from encore.sources import tables
@@ -117,9 +118,8 @@ def dashboard_metrics(spark: SparkSession, root: str) -> DataFrame:
     w = Window.orderBy(*hour).rowsBetween(Window.unboundedPreceding, 0)
     out = tiles.join(top, hour, "left")
     return out.select(
-        *hour, F.make_timestamp(F.col("year").cast("int"), F.col("month").cast("int"),
-                                F.col("day").cast("int"), (F.col("hour") - 1).cast("int"),
-                                F.lit(0), F.lit(0)).alias("hour_start"),
+        *hour, calendar.label_hour_start(F.col("year"), F.col("month"), F.col("day"),
+                                         F.col("hour")).alias("hour_start"),
         "plays", "listeners", "songs", "artists", "seconds", "logged_in_share",
         "top_artist", "top_song", "top_song_plays",
         F.sum("plays").over(w).alias("plays_to_date"),
