@@ -95,3 +95,27 @@ def decode(value: bytes | None, topic: str) -> dict:
         "load_day": t.day if t else None, "load_hour": t.hour + 1 if t else None,
     })
     return row
+
+
+def raw_object(value: bytes | None):
+    """The payload's top-level object with raw values, or None when the payload
+    is NULL, empty, broken or not an object."""
+    return _parse(value.decode("utf-8") if value is not None else None)
+
+
+def reasons(value: bytes | None, topic: str) -> list[str]:
+    """Sorted reject reasons of one record, following the validation rules."""
+    obj = raw_object(value)
+    if obj is None:
+        return ["unparsable"]
+    row = decode(value, topic)
+    out = set()
+    if event_time(row["ts"]) is None:
+        out.add("bad_ts")
+    for f in schemas.TOPIC_SCHEMAS[topic].fields:
+        if obj.get(f.name) is not None and row[schemas.renamed(f.name)] is None:
+            out.add(f"mistyped:{f.name}")
+    for name in schemas.REQUIRED_FIELDS[topic]:
+        if row[schemas.renamed(name)] is None:
+            out.add(f"missing:{name}")
+    return sorted(out)
