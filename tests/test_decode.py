@@ -72,9 +72,10 @@ def _key(row: dict, cols):
     return tuple((round(v, 4) if isinstance(v, float) else v) for v in (row[c] for c in cols))
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("topic", schemas.TOPICS)
-def test_decoding_matches_brute_force(spark, sf001, topic):
-    messages = spark.read.parquet(f"{sf001}/topic_messages.parquet").where(F.col("topic") == topic)
+def test_decoding_matches_brute_force(spark, data_dir, folder, topic):
+    messages = spark.read.parquet(f"{data_dir}/{folder}/topic_messages.parquet").where(F.col("topic") == topic)
     got = decode.enrich_events(messages, topic)
     cols = got.columns
     spark_rows = Counter(_key(r.asDict(), cols) for r in got.collect())
