@@ -261,3 +261,39 @@ def similar_songs(listens: DataFrame, k: int = 10, min_shared: int = 2,
                          F.col("b_artist").alias("similar_artist"),
                          F.col("b_song").alias("similar_song"),
                          F.col("shared").cast("long").alias("shared"), "cosine")
+
+
+def browser_family(agent: Column) -> Column:
+    """Browser family of a user-agent string (Edge before Chrome, Chrome before
+    Safari, since their agents name the engines they build on)."""
+    return (F.when(agent.isNull(), F.lit(None))
+            .when(agent.contains("Edg/"), F.lit("Edge"))
+            .when(agent.contains("Firefox/"), F.lit("Firefox"))
+            .when(agent.contains("Chrome/") | agent.contains("CriOS/"), F.lit("Chrome"))
+            .when(agent.contains("Safari/"), F.lit("Safari"))
+            .otherwise(F.lit("Other")))
+
+
+def os_family(agent: Column) -> Column:
+    """Operating-system family of a user-agent string."""
+    return (F.when(agent.isNull(), F.lit(None))
+            .when(agent.contains("iPhone") | agent.contains("iPad"), F.lit("iOS"))
+            .when(agent.contains("Android"), F.lit("Android"))
+            .when(agent.contains("Windows"), F.lit("Windows"))
+            .when(agent.contains("Mac OS X"), F.lit("macOS"))
+            .when(agent.contains("CrOS"), F.lit("ChromeOS"))
+            .when(agent.contains("Linux"), F.lit("Linux"))
+            .otherwise(F.lit("Other")))
+
+
+def device_mix(listens: DataFrame) -> DataFrame:
+    """Daily plays, listeners and seconds per browser and operating-system
+    family of the listener's user agent."""
+    agent = F.col("userAgent")
+    return with_event_time(listens).groupBy(
+        calendar.event_date("t").alias("date"), browser_family(agent).alias("browser"),
+        os_family(agent).alias("os")).agg(
+        F.count(F.lit(1)).alias("plays"),
+        F.count_distinct("userId").alias("listeners"),
+        _seconds().alias("seconds"),
+    )

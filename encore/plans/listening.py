@@ -92,6 +92,12 @@ def similar_songs(spark: SparkSession, root: str, k: int = 10, min_shared: int =
     return listening.similar_songs(tables.lake_listens(spark, root), k=k, min_shared=min_shared)
 
 
+def device_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Daily plays, listeners and seconds per browser and operating system."""
+    use_utc(spark)
+    return listening.device_mix(tables.lake_listens(spark, root))
+
+
 def dashboard_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Hourly dashboard tiles from the warehouse.
 
@@ -198,3 +204,21 @@ SELECT CAST(t AS DATE) AS date, level, count(*) AS plays, count(DISTINCT userId)
        sum(CAST(duration AS DOUBLE)) AS seconds
 FROM {_LAKE_T} WHERE t IS NOT NULL GROUP BY CAST(t AS DATE), level
 """
+
+DEVICE_MIX_SQL = f"""
+SELECT CAST(t AS DATE) AS date,
+       CASE WHEN userAgent IS NULL THEN NULL
+            WHEN contains(userAgent, 'Edg/') THEN 'Edge'
+            WHEN contains(userAgent, 'Firefox/') THEN 'Firefox'
+            WHEN contains(userAgent, 'Chrome/') OR contains(userAgent, 'CriOS/') THEN 'Chrome'
+            WHEN contains(userAgent, 'Safari/') THEN 'Safari' ELSE 'Other' END AS browser,
+       CASE WHEN userAgent IS NULL THEN NULL
+            WHEN contains(userAgent, 'iPhone') OR contains(userAgent, 'iPad') THEN 'iOS'
+            WHEN contains(userAgent, 'Android') THEN 'Android'
+            WHEN contains(userAgent, 'Windows') THEN 'Windows'
+            WHEN contains(userAgent, 'Mac OS X') THEN 'macOS'
+            WHEN contains(userAgent, 'CrOS') THEN 'ChromeOS'
+            WHEN contains(userAgent, 'Linux') THEN 'Linux' ELSE 'Other' END AS os,
+       count(*) AS plays, count(DISTINCT userId) AS listeners, sum(CAST(duration AS DOUBLE)) AS seconds
+FROM {_LAKE_T} WHERE t IS NOT NULL GROUP BY ALL
+"""

@@ -154,3 +154,17 @@ def test_tag_datasets_and_merge(spark):
     assert merged.count() == 4
     got = {r["userId"]: (r["tags"], r["records"]) for r in audience.merge_cohorts(merged).collect()}
     assert got == {2: (["control", "test"], 2)}
+
+
+def test_device_mix(spark):
+    # User agents made up for the test.
+    agents = ["Mozilla/5.0 (Windows NT 10.0; Win64; x64) AppleWebKit/537.36 (KHTML, like Gecko) "
+              "Chrome/120.0.0.0 Safari/537.36 Edg/120.0",
+              "Mozilla/5.0 (Macintosh; Intel Mac OS X 10_15_7) AppleWebKit/605.1.15 (KHTML, like Gecko) "
+              "Version/17.1 Safari/605.1.15",
+              "Mozilla/5.0 (X11; Linux x86_64; rv:121.0) Gecko/20100101 Firefox/121.0",
+              None]
+    df = spark.createDataFrame([(a, str(T0), 7, 200.0) for a in agents],
+                               "userAgent string, ts string, userId int, duration float")
+    got = {(r["browser"], r["os"]): r["plays"] for r in listening.device_mix(df).collect()}
+    assert got == {("Edge", "Windows"): 1, ("Safari", "macOS"): 1, ("Firefox", "Linux"): 1, (None, None): 1}
