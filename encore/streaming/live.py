@@ -43,7 +43,7 @@ def _page_view_stream(stream: DataFrame) -> DataFrame:
 
 
 def active_user_counters(stream: DataFrame, window: str = "15 minutes",
-                         lateness: str = "3650 days") -> DataFrame:
+                         lateness: str = "2 hours") -> DataFrame:
     """Events per (window, user) of page views with a user."""
     rows = _page_view_stream(stream).where(F.col("userId").isNotNull())
     return (rows.withWatermark("t", lateness)
@@ -52,7 +52,7 @@ def active_user_counters(stream: DataFrame, window: str = "15 minutes",
             .select(F.col("w.start").alias("window_start"), "userId", "events"))
 
 
-def error_rate(stream: DataFrame, window: str = "5 minutes", lateness: str = "3650 days") -> DataFrame:
+def error_rate(stream: DataFrame, window: str = "5 minutes", lateness: str = "2 hours") -> DataFrame:
     """Requests and errors (status 400 or higher) per window of page views."""
     rows = _page_view_stream(stream)
     return (rows.withWatermark("t", lateness)
@@ -62,7 +62,7 @@ def error_rate(stream: DataFrame, window: str = "5 minutes", lateness: str = "36
             .select(F.col("w.start").alias("window_start"), "requests", "errors"))
 
 
-def closed_sessions(stream: DataFrame, gap_seconds: float = 1800, lateness: str = "3650 days") -> DataFrame:
+def closed_sessions(stream: DataFrame, gap_seconds: float = 1800, lateness: str = "2 hours") -> DataFrame:
     """Sessions per user by an inactivity gap, emitted once closed.
 
     Byte-identical payloads are dropped within the watermark (copies share
@@ -106,6 +106,10 @@ def run_update_query(agg: DataFrame, out: str, checkpoint: str) -> None:
 
 # Jobs over an archived record table ---------------------------------------------
 
+# Replaying an archive delivers all of it at once, so the watermark's lateness
+# must cover the archive's whole time span for no row to count as late.
+ARCHIVE_LATENESS = "3650 days"
+
 def _source(root: str) -> dict:
     return topics.table_source(root)
 
@@ -151,7 +155,7 @@ def live_active_users(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     base = scratch_dir(spark, "live-users")
     stream = topics.read_topic(spark, _source(root))
-    run_update_query(active_user_counters(stream), f"{base}/out", f"{base}/_checkpoint")
+    run_update_query(active_user_counters(stream, lateness=ARCHIVE_LATENESS), f"{base}/out", f"{base}/_checkpoint")
     latest = latest_versions(spark, f"{base}/out", ["window_start", "userId"],
                              "window_start timestamp, userId int, events long")
     return latest.groupBy("window_start").agg(
@@ -163,14 +167,14 @@ def live_error_rate(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     base = scratch_dir(spark, "live-errors")
     stream = topics.read_topic(spark, _source(root))
-    run_update_query(error_rate(stream), f"{base}/out", f"{base}/_checkpoint")
+    run_update_query(error_rate(stream, lateness=ARCHIVE_LATENESS), f"{base}/out", f"{base}/_checkpoint")
     latest = latest_versions(spark, f"{base}/out", ["window_start"],
                              "window_start timestamp, requests long, errors long")
     return latest.withColumn("rate", F.col("errors") / F.col("requests"))
 
 
 def run_closed_sessions(spark: SparkSession, source: dict, out: str, gap_seconds: float = 1800,
-                        lateness: str = "3650 days", max_files_per_trigger: int | None = None) -> DataFrame:
+                        lateness: str = "2 hours", max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the session stream into ``out`` (append mode) and read it back."""
     use_utc(spark)
     stream = topics.read_topic(spark, source, max_per_trigger=max_files_per_trigger)
