@@ -44,16 +44,24 @@ def artist_counts(listens: DataFrame) -> DataFrame:
 
 
 def listening_summary(fact: DataFrame) -> DataFrame:
-    """One row: plays; distinct users, songs and artists; total and mean seconds."""
+    """One row: plays; distinct users, songs and artists; total and mean seconds.
+
+    Plays are first reduced to one row per (user, artist, song), so the three
+    distinct counts expand that reduced table rather than every play.
+    """
+    reduced = fact.groupBy("userId", "artist", "song").agg(
+        F.count(F.lit(1)).alias("_plays"),
+        _seconds().alias("_seconds"),
+        F.count("duration").alias("_timed"))
     song = F.when(F.col("artist").isNotNull() & F.col("song").isNotNull(),
                   F.struct("artist", "song"))
-    return fact.agg(
-        F.count(F.lit(1)).alias("plays"),
+    return reduced.agg(
+        F.coalesce(F.sum("_plays"), F.lit(0)).cast("long").alias("plays"),
         F.count_distinct("userId").alias("users"),
         F.count_distinct(song).alias("songs"),
         F.count_distinct("artist").alias("artists"),
-        _seconds().alias("total_seconds"),
-        F.avg(F.col("duration").cast("double")).alias("mean_seconds"),
+        F.sum("_seconds").alias("total_seconds"),
+        F.try_divide(F.sum("_seconds"), F.sum("_timed")).alias("mean_seconds"),
     )
 
 
@@ -69,17 +77,22 @@ BREAKDOWN_SETS: dict[str, tuple[str, ...]] = {
 def listening_breakdown(fact: DataFrame, sets: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
     """Plays, listeners and seconds per grouping set, with a ``grouping`` label.
 
-    One ``GROUPING SETS`` aggregate (a single shuffle); ``grouping_id`` tells a
-    subtotal's NULL apart from a NULL group value.
+    Plays are first reduced to one row per listener and combination of all
+    grouping columns (a partial aggregate, far fewer rows than plays), so the
+    grouping-sets expansion that distinct listeners need runs on that reduced
+    table; ``grouping_id`` tells a subtotal's NULL apart from a NULL group
+    value.
     """
     sets = sets or BREAKDOWN_SETS
     cols = [c for cols in sets.values() for c in cols]
     cols = list(dict.fromkeys(cols))
-    grouped = fact.groupingSets([[F.col(c) for c in s] for s in sets.values()], *cols)
+    reduced = fact.groupBy(*cols, "userId").agg(
+        F.count(F.lit(1)).alias("_plays"), _seconds().alias("_seconds"))
+    grouped = reduced.groupingSets([[F.col(c) for c in s] for s in sets.values()], *cols)
     agg = grouped.agg(
-        F.count(F.lit(1)).alias("plays"),
+        F.sum("_plays").cast("long").alias("plays"),
         F.count_distinct("userId").alias("listeners"),
-        _seconds().alias("seconds"),
+        F.sum("_seconds").alias("seconds"),
         F.grouping_id(*cols).alias("_gid"),
     )
     # grouping_id sets bit (n-1-i) when column i is aggregated away.

@@ -168,3 +168,10 @@ def test_device_mix(spark):
                                "userAgent string, ts string, userId int, duration float")
     got = {(r["browser"], r["os"]): r["plays"] for r in listening.device_mix(df).collect()}
     assert got == {("Edge", "Windows"): 1, ("Safari", "macOS"): 1, ("Firefox", "Linux"): 1, (None, None): 1}
+
+
+def test_summary_of_no_plays(spark):
+    empty = spark.createDataFrame([], "userId long, artist string, song string, duration double")
+    row = listening.listening_summary(empty).first()
+    assert (row["plays"], row["users"], row["songs"], row["artists"]) == (0, 0, 0, 0)
+    assert row["mean_seconds"] is None
