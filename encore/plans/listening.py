@@ -108,18 +108,28 @@ def dashboard_metrics(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     fact = tables.warehouse_listens(spark, root)
     hour = ["year", "month", "day", "hour"]
+    # Plays reduced to one row per hour, listener and song before the
+    # distinct counts, which then expand far fewer rows.
+    reduced = fact.groupBy(*hour, "userId", "artist", "song").agg(
+        F.count(F.lit(1)).alias("_plays"),
+        F.sum("duration").alias("_seconds"),
+        F.count_if(F.col("auth") == "Logged In").alias("_logged_in"))
     song = F.when(F.col("artist").isNotNull() & F.col("song").isNotNull(), F.struct("artist", "song"))
-    tiles = fact.groupBy(*hour).agg(
-        F.count(F.lit(1)).alias("plays"),
+    tiles = reduced.groupBy(*hour).agg(
+        F.sum("_plays").cast("long").alias("plays"),
         F.count_distinct("userId").alias("listeners"),
         F.count_distinct(song).alias("songs"),
         F.count_distinct("artist").alias("artists"),
-        F.sum("duration").alias("seconds"),
-        (F.count_if(F.col("auth") == "Logged In") / F.count(F.lit(1))).alias("logged_in_share"),
+        F.sum("_seconds").alias("seconds"),
+        (F.sum("_logged_in") / F.sum("_plays")).alias("logged_in_share"),
     )
-    top = listening.top_played_within(fact.where(F.col("song").isNotNull()), hour, k=1).select(
-        *hour, F.col("artist").alias("top_artist"), F.col("song").alias("top_song"),
-        F.col("plays").alias("top_song_plays"))
+    per_song = reduced.where(F.col("song").isNotNull()).groupBy(*hour, "artist", "song").agg(
+        F.sum("_plays").cast("long").alias("plays"))
+    w_top = Window.partitionBy(*hour).orderBy(
+        F.col("plays").desc(), F.col("artist").asc_nulls_last(), F.col("song").asc_nulls_last())
+    top = (per_song.withColumn("_r", F.row_number().over(w_top)).where(F.col("_r") == 1)
+           .select(*hour, F.col("artist").alias("top_artist"), F.col("song").alias("top_song"),
+                   F.col("plays").alias("top_song_plays")))
     # One row per hour: the running totals window spans the calendar, not the plays.
     w = Window.orderBy(*hour).rowsBetween(Window.unboundedPreceding, 0)
     out = tiles.join(top, hour, "left")
