@@ -34,12 +34,18 @@ def listen_counts(listens: DataFrame, by: Sequence[str] = SONG) -> DataFrame:
 
 
 def artist_counts(listens: DataFrame) -> DataFrame:
-    """Plays, listeners, distinct songs and seconds per artist."""
-    return listens.groupBy("artist").agg(
-        F.count(F.lit(1)).alias("plays"),
+    """Plays, listeners, distinct songs and seconds per artist.
+
+    Plays are first reduced to one row per (artist, listener, song), so the
+    two distinct counts expand that reduced table rather than every play.
+    """
+    reduced = listens.groupBy("artist", "userId", "song").agg(
+        F.count(F.lit(1)).alias("_plays"), _seconds().alias("_seconds"))
+    return reduced.groupBy("artist").agg(
+        F.sum("_plays").cast("long").alias("plays"),
         F.count_distinct("userId").alias("listeners"),
         F.count_distinct("song").alias("songs"),
-        _seconds().alias("seconds"),
+        F.sum("_seconds").alias("seconds"),
     )
 
 
