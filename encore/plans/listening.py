@@ -232,3 +232,19 @@ SELECT CAST(t AS DATE) AS date,
        count(*) AS plays, count(DISTINCT userId) AS listeners, sum(CAST(duration AS DOUBLE)) AS seconds
 FROM {_LAKE_T} WHERE t IS NOT NULL GROUP BY ALL
 """
+
+APPROX_TOP_SONGS_SQL = """
+WITH c AS (SELECT artist, song, count(*) AS plays FROM lake_listens WHERE song IS NOT NULL GROUP BY ALL)
+SELECT artist, song, plays FROM c WHERE plays >= 0.001 * (SELECT sum(plays) FROM c)
+"""
+
+LISTENING_STREAKS_SQL = f"""
+WITH days AS (SELECT DISTINCT userId, CAST(t AS DATE) AS d FROM {_LAKE_T}
+              WHERE userId IS NOT NULL AND t IS NOT NULL),
+islands AS (SELECT userId, d, d - CAST(row_number() OVER (PARTITION BY userId ORDER BY d) AS INTEGER) AS grp
+            FROM days),
+runs AS (SELECT userId, grp, count(*) AS len, min(d) AS start FROM islands GROUP BY ALL)
+SELECT userId, sum(len) AS active_days, CAST(max(len) AS INTEGER) AS longest_streak,
+       arg_min(start, [-len, epoch(start)]) AS streak_start
+FROM runs GROUP BY userId
+"""

@@ -21,6 +21,8 @@ CASES = {
     "listener_geography": (listening.listener_geography, listening.LISTENER_GEOGRAPHY_SQL),
     "plays_by_level": (listening.plays_by_level, listening.PLAYS_BY_LEVEL_SQL),
     "device_mix": (listening.device_mix, listening.DEVICE_MIX_SQL),
+    "approx_top_songs": (listening.approx_top_songs, listening.APPROX_TOP_SONGS_SQL),
+    "listening_streaks": (listening.listening_streaks, listening.LISTENING_STREAKS_SQL),
     "merge_cohorts": (cohorts.merge_cohorts, cohorts.MERGE_COHORTS_SQL),
     "compare_cohorts": (cohorts.compare_cohorts, cohorts.COMPARE_COHORTS_SQL),
     "duplicate_messages": (events.duplicate_messages, events.DUPLICATE_MESSAGES_SQL),
