@@ -248,3 +248,29 @@ SELECT userId, sum(len) AS active_days, CAST(max(len) AS INTEGER) AS longest_str
        arg_min(start, [-len, epoch(start)]) AS streak_start
 FROM runs GROUP BY userId
 """
+
+DASHBOARD_METRICS_SQL = """
+WITH tiles AS (
+  SELECT year, month, day, hour, count(*) AS plays, count(DISTINCT userId) AS listeners,
+         count(DISTINCT [artist, song]) FILTER (WHERE artist IS NOT NULL AND song IS NOT NULL) AS songs,
+         count(DISTINCT artist) AS artists, sum(duration) AS seconds,
+         count(*) FILTER (WHERE auth = 'Logged In') / count(*) AS logged_in_share
+  FROM warehouse_listens GROUP BY ALL),
+song_plays AS (
+  SELECT year, month, day, hour, artist, song, count(*) AS plays
+  FROM warehouse_listens WHERE song IS NOT NULL GROUP BY ALL),
+per_song AS (
+  SELECT *, row_number() OVER (PARTITION BY year, month, day, hour
+                               ORDER BY plays DESC, artist ASC NULLS LAST, song ASC NULLS LAST) AS r
+  FROM song_plays)
+SELECT t.year, t.month, t.day, t.hour,
+       make_timestamp(t.year, t.month, t.day, t.hour - 1, 0, 0) AS hour_start,
+       t.plays, t.listeners, t.songs, t.artists, t.seconds, t.logged_in_share,
+       p.artist AS top_artist, p.song AS top_song, p.plays AS top_song_plays,
+       sum(t.plays) OVER (ORDER BY t.year, t.month, t.day, t.hour
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS plays_to_date,
+       sum(t.seconds) OVER (ORDER BY t.year, t.month, t.day, t.hour
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS seconds_to_date
+FROM tiles t LEFT JOIN per_song p
+  ON p.r = 1 AND t.year = p.year AND t.month = p.month AND t.day = p.day AND t.hour = p.hour
+"""

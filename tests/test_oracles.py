@@ -23,6 +23,7 @@ CASES = {
     "device_mix": (listening.device_mix, listening.DEVICE_MIX_SQL),
     "approx_top_songs": (listening.approx_top_songs, listening.APPROX_TOP_SONGS_SQL),
     "listening_streaks": (listening.listening_streaks, listening.LISTENING_STREAKS_SQL),
+    "dashboard_metrics": (listening.dashboard_metrics, listening.DASHBOARD_METRICS_SQL),
     "merge_cohorts": (cohorts.merge_cohorts, cohorts.MERGE_COHORTS_SQL),
     "compare_cohorts": (cohorts.compare_cohorts, cohorts.COMPARE_COHORTS_SQL),
     "duplicate_messages": (events.duplicate_messages, events.DUPLICATE_MESSAGES_SQL),
