@@ -100,3 +100,28 @@ SELECT coalesce(l.y, w.y) AS year, coalesce(l.m, w.m) AS month, coalesce(l.d, w.
 FROM l FULL OUTER JOIN w ON l.y = w.y AND l.m = w.m AND l.d = w.d AND l.h = w.h
 WHERE coalesce(l.n, 0) <> coalesce(w.n, 0)
 """
+
+PARTITION_CONSISTENCY_SQL = """
+WITH timed AS (
+  SELECT *, CASE WHEN regexp_full_match(ts, '-?[0-9]{1,19}')
+                  AND try_cast(ts AS BIGINT) BETWEEN -62135596800000 AND 253402300799999
+             THEN make_timestamp(try_cast(ts AS BIGINT) * 1000) END AS t
+  FROM lake_listens),
+expected AS (
+  SELECT *, strftime(t, '%Y-%m-%d %H:%M:%S')
+            || CASE WHEN epoch_ms(t) % 1000 <> 0
+                    THEN '.' || rtrim(lpad(CAST(((epoch_ms(t) % 1000) + 1000) % 1000 AS VARCHAR), 3, '0'), '0')
+                    ELSE '' END AS e_text,
+         CAST(year(t) AS INTEGER) AS e_year, CAST(month(t) AS INTEGER) AS e_month,
+         CAST(day(t) AS INTEGER) AS e_day, CAST(hour(t) + 1 AS INTEGER) AS e_hour,
+         strftime(t, '%b') AS e_mon
+  FROM timed)
+SELECT load_year, load_month, load_day, load_hour, count(*) AS rows,
+       count(*) FILTER (WHERE load_year IS DISTINCT FROM e_year OR load_month IS DISTINCT FROM e_mon
+                         OR load_day IS DISTINCT FROM e_day OR load_hour IS DISTINCT FROM e_hour
+                         OR year IS DISTINCT FROM e_year OR month IS DISTINCT FROM e_month
+                         OR day IS DISTINCT FROM e_day OR hour IS DISTINCT FROM e_hour
+                         OR timestamp IS DISTINCT FROM e_text) AS mismatched,
+       count(*) FILTER (WHERE t IS NULL) AS no_time
+FROM expected GROUP BY ALL
+"""

@@ -28,6 +28,7 @@ CASES = {
     "compare_cohorts": (cohorts.compare_cohorts, cohorts.COMPARE_COHORTS_SQL),
     "duplicate_messages": (events.duplicate_messages, events.DUPLICATE_MESSAGES_SQL),
     "hourly_topic_volume": (events.hourly_topic_volume, events.HOURLY_TOPIC_VOLUME_SQL),
+    "partition_consistency": (maintenance.partition_consistency, maintenance.PARTITION_CONSISTENCY_SQL),
     "reconcile_lake_warehouse": (maintenance.reconcile_lake_warehouse,
                                  maintenance.RECONCILE_LAKE_WAREHOUSE_SQL),
 }
