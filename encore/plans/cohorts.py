@@ -54,3 +54,19 @@ SELECT p.tag, p.users, p.mean, p.variance,
             ELSE (p.mean - c.mean) / nullif(sqrt(p.variance / p.users + c.variance / c.users), 0) END AS welch_t
 FROM per_tag p LEFT JOIN ctl c ON true
 """
+
+UNIFY_FLAT_AND_NESTED_LISTENS_SQL = """
+SELECT 'lake' AS source, CAST(userId AS BIGINT) AS userId, sessionId, artist, song,
+       CAST(duration AS DOUBLE) AS duration,
+       CASE WHEN regexp_full_match(ts, '-?[0-9]{1,19}')
+             AND try_cast(ts AS BIGINT) BETWEEN -62135596800000 AND 253402300799999
+            THEN make_timestamp(try_cast(ts AS BIGINT) * 1000) END AS t,
+       level, CAST(NULL AS VARCHAR) AS tag
+FROM lake_listens
+UNION ALL
+SELECT 'nested', userId, CAST(sessionId AS VARCHAR), songProperties.artist, songProperties.title,
+       songProperties.duration,
+       CASE WHEN ts BETWEEN -62135596800000 AND 253402300799999 THEN make_timestamp(ts * 1000) END,
+       level, tag
+FROM nested_events WHERE record_type = 'Listen'
+"""

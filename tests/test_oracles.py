@@ -26,6 +26,8 @@ CASES = {
     "dashboard_metrics": (listening.dashboard_metrics, listening.DASHBOARD_METRICS_SQL),
     "merge_cohorts": (cohorts.merge_cohorts, cohorts.MERGE_COHORTS_SQL),
     "compare_cohorts": (cohorts.compare_cohorts, cohorts.COMPARE_COHORTS_SQL),
+    "unify_flat_and_nested_listens": (cohorts.unify_flat_and_nested_listens,
+                                      cohorts.UNIFY_FLAT_AND_NESTED_LISTENS_SQL),
     "duplicate_messages": (events.duplicate_messages, events.DUPLICATE_MESSAGES_SQL),
     "hourly_topic_volume": (events.hourly_topic_volume, events.HOURLY_TOPIC_VOLUME_SQL),
     "partition_consistency": (maintenance.partition_consistency, maintenance.PARTITION_CONSISTENCY_SQL),
