@@ -70,3 +70,33 @@ SELECT 'nested', userId, CAST(sessionId AS VARCHAR), songProperties.artist, song
        level, tag
 FROM nested_events WHERE record_type = 'Listen'
 """
+
+NESTED_ARCHIVE_FLATTEN_SQL = """
+WITH v AS (
+  SELECT *,
+         CASE WHEN coalesce(map_contains(userDetails, 'firstName'), false) THEN userDetails['firstName'] ELSE deviceDetails['firstName'] END AS v_firstName,
+         CASE WHEN coalesce(map_contains(userDetails, 'lastName'), false) THEN userDetails['lastName'] ELSE deviceDetails['lastName'] END AS v_lastName,
+         CASE WHEN coalesce(map_contains(userDetails, 'gender'), false) THEN userDetails['gender'] ELSE deviceDetails['gender'] END AS v_gender,
+         CASE WHEN coalesce(map_contains(userDetails, 'registration'), false) THEN userDetails['registration'] ELSE deviceDetails['registration'] END AS v_registration,
+         CASE WHEN coalesce(map_contains(userDetails, 'city'), false) THEN userDetails['city'] ELSE deviceDetails['city'] END AS v_city,
+         CASE WHEN coalesce(map_contains(userDetails, 'state'), false) THEN userDetails['state'] ELSE deviceDetails['state'] END AS v_state,
+         CASE WHEN coalesce(map_contains(userDetails, 'zip'), false) THEN userDetails['zip'] ELSE deviceDetails['zip'] END AS v_zip,
+         CASE WHEN coalesce(map_contains(userDetails, 'userAgent'), false) THEN userDetails['userAgent'] ELSE deviceDetails['userAgent'] END AS v_userAgent,
+         CASE WHEN coalesce(map_contains(userDetails, 'lon'), false) THEN userDetails['lon'] ELSE deviceDetails['lon'] END AS v_lon,
+         CASE WHEN coalesce(map_contains(userDetails, 'lat'), false) THEN userDetails['lat'] ELSE deviceDetails['lat'] END AS v_lat
+  FROM nested_events)
+SELECT record_type, ts, userId, sessionId, page, auth, method, status, level, itemInSession,
+       coalesce(v_firstName.member0, CAST(v_firstName.member1 AS VARCHAR), CAST(v_firstName.member2 AS VARCHAR)) AS firstName,
+       coalesce(v_lastName.member0, CAST(v_lastName.member1 AS VARCHAR), CAST(v_lastName.member2 AS VARCHAR)) AS lastName,
+       coalesce(v_gender.member0, CAST(v_gender.member1 AS VARCHAR), CAST(v_gender.member2 AS VARCHAR)) AS gender,
+       coalesce(v_registration.member1, CASE WHEN regexp_full_match(v_registration.member0, '-?[0-9]{1,19}') THEN try_cast(v_registration.member0 AS BIGINT) END) AS registration,
+       coalesce(v_city.member0, CAST(v_city.member1 AS VARCHAR), CAST(v_city.member2 AS VARCHAR)) AS city,
+       coalesce(v_state.member0, CAST(v_state.member1 AS VARCHAR), CAST(v_state.member2 AS VARCHAR)) AS state,
+       coalesce(v_zip.member0, CAST(v_zip.member1 AS VARCHAR), CAST(v_zip.member2 AS VARCHAR)) AS zip,
+       coalesce(v_userAgent.member0, CAST(v_userAgent.member1 AS VARCHAR), CAST(v_userAgent.member2 AS VARCHAR)) AS userAgent,
+       coalesce(v_lon.member2, CAST(v_lon.member1 AS DOUBLE)) AS lon,
+       coalesce(v_lat.member2, CAST(v_lat.member1 AS DOUBLE)) AS lat,
+       songProperties.artist AS artist, songProperties.title AS song, songProperties.duration AS duration,
+       tag, success
+FROM v
+"""

@@ -26,6 +26,7 @@ CASES = {
     "dashboard_metrics": (listening.dashboard_metrics, listening.DASHBOARD_METRICS_SQL),
     "merge_cohorts": (cohorts.merge_cohorts, cohorts.MERGE_COHORTS_SQL),
     "compare_cohorts": (cohorts.compare_cohorts, cohorts.COMPARE_COHORTS_SQL),
+    "nested_archive_flatten": (cohorts.nested_archive_flatten, cohorts.NESTED_ARCHIVE_FLATTEN_SQL),
     "unify_flat_and_nested_listens": (cohorts.unify_flat_and_nested_listens,
                                       cohorts.UNIFY_FLAT_AND_NESTED_LISTENS_SQL),
     "duplicate_messages": (events.duplicate_messages, events.DUPLICATE_MESSAGES_SQL),
