@@ -100,11 +100,12 @@ class PieceCodec:
         if not parsed.trainer_spec.byte_fallback or rules.remove_extra_whitespaces or not rules.add_dummy_prefix:
             raise ValueError("needs a model with byte fallback and a leading space that keeps white space")
         pieces = [p.piece for p in parsed.pieces]
-        # Bytes that a piece covers in the normalised text, where its mark is one space.
+        # Bytes that a piece covers, with its mark as one space and as the mark itself.
         kinds = np.array([p.type for p in parsed.pieces])
-        self.widths = np.array([len(p.replace(SPACE_MARK, " ").encode()) for p in pieces])
-        self.widths[kinds == 6] = 1  # a single byte
-        self.widths[(kinds == 3) | (kinds == 2)] = 0  # control pieces
+        self.widths, self.marked_widths = (np.array([len(p.replace(SPACE_MARK, m).encode()) for p in pieces]) for m in (" ", SPACE_MARK))
+        for widths in (self.widths, self.marked_widths):
+            widths[kinds == 6] = 1  # a single byte
+            widths[(kinds == 3) | (kinds == 2)] = 0  # control pieces
         self.by_stretch = not self.map.units and not any(SPACE_MARK in p.lstrip(SPACE_MARK) for p in pieces)
         self.edges = tuple(np.array([i], "<u4").tobytes() for i in (self.processor.bos_id(), self.processor.eos_id()))
         self.known: dict[str, bytes] = {}
@@ -122,9 +123,11 @@ class PieceCodec:
                 known.clear()
             new = list({s for s in stretches if s not in known})
             found = {s: np.array(i, "<u4").tobytes() for s, i in zip(new, self.processor.encode(new, num_threads=1), strict=True)}
-            lookup = {s: known[s] for s in stretches if s in known} | found if len(found) else known
-            known.update((s, i) for s, i in found.items() if len(s) <= CACHE_CHARACTERS)
-            ids = b"".join(map(lookup.__getitem__, stretches))
+            known.update(found)
+            ids = b"".join(map(known.__getitem__, stretches))
+            for s in found:
+                if len(s) > CACHE_CHARACTERS:
+                    del known[s]
         return np.frombuffer(self.edges[0] + ids + self.edges[1], dtype="<u4")
 
     def spans(self, text: str, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -132,9 +135,14 @@ class PieceCodec:
 
         The leading space that the model adds belongs to no byte.
         """
-        ends = np.maximum(np.cumsum(self.widths[ids]) - 1, 0)
-        if self.map.units:
-            ends = self.map.apply(text.encode())[1][ends]
+        if not self.map.units and SPACE_MARK not in text:
+            ends = np.maximum(np.cumsum(self.widths[ids]) - 1, 0)
+        else:
+            normal, sources = self.map.apply(text.encode())
+            # In the model's text each space is a mark of several bytes.
+            mark = len(SPACE_MARK.encode())
+            sizes = np.where(np.frombuffer(normal + b".", dtype=np.uint8) == ord(" "), mark, 1)
+            ends = np.repeat(sources, sizes)[np.maximum(np.cumsum(self.marked_widths[ids]) - mark, 0)]
         return np.concatenate(([0], ends[:-1])), ends
 
     def decode(self, ids: list[np.ndarray]) -> list[str]:

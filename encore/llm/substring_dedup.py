@@ -192,7 +192,15 @@ def repeated_pieces(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFra
     )
 
 
-def _keep_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _without(raw: bytes, starts: np.ndarray, keep: np.ndarray) -> bytes:
+    """The text without the dropped words and the white space after them."""
+    edges = np.flatnonzero(np.diff(np.concatenate(([True], keep, [True]))))
+    starts = np.concatenate((starts, [len(raw)]))
+    cuts = [0, *starts[edges].tolist(), len(raw)]
+    return b"".join([raw[a:b] for a, b in zip(cuts[::2], cuts[1::2], strict=True)])
+
+
+def _keep_words(batches: Iterator[pa.RecordBatch], spacing: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         kept, counts, removed = [], [], []
         starts, ends = batch.column(2), batch.column(3)
@@ -206,7 +214,10 @@ def _keep_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     np.add.at(change, starts[row].values.to_numpy(), 1)
                     np.add.at(change, ends[row].values.to_numpy(), -1)
                 keep = np.cumsum(change)[:-1] == 0
-                if keep.all():
+                if spacing:
+                    text = raw[offsets[row - begin] : offsets[row - begin + 1]]
+                    kept.append(_without(text, words.starts[first:last] - offsets[row - begin], keep))
+                elif keep.all():
                     kept.append(b" ".join(raw[offsets[row - begin] : offsets[row - begin + 1]].split()))
                 else:
                     spans = zip(words.starts[first:last][keep].tolist(), words.ends[first:last][keep].tolist(), strict=True)
@@ -219,11 +230,12 @@ def _keep_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS, spacing: bool = False) -> DataFrame:
     """Each document row without the words of repeated passages.
 
-    Returns doc_id, kept_text (words joined by one space), n_words and
-    n_removed, followed by the other input columns except text.
+    Returns doc_id, kept_text, n_words and n_removed, followed by the other
+    input columns except text.  Kept words are joined by one space, or with
+    ``spacing`` keep the white space and line breaks they had.
     """
     pieces = repeated_pieces(documents, window).groupBy("doc_id", "text_key")
     cuts = pieces.agg(F.collect_list(F.struct("start", "end")).alias("cuts")).toDF("cut_id", "cut_key", "cuts")
@@ -233,7 +245,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) -
     joined = joined.select("doc_id", "text", F.col("cuts.start").alias("starts"), F.col("cuts.end").alias("ends"), "others")
     number = F.lit(0).cast("long")
     schema = rows.select("doc_id", F.col("text").alias("kept_text"), number.alias("n_words"), number.alias("n_removed"), "others").schema
-    result = joined.mapInArrow(_keep_words, schema)
+    result = joined.mapInArrow(lambda batches: _keep_words(batches, spacing), schema)
     added = ["doc_id", "kept_text", "n_words", "n_removed"]
     return result.select(*added, *(F.col("others")[c].alias(c) for c in others if c not in added))
 

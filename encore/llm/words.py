@@ -132,3 +132,8 @@ def window_hashes(hashes: np.ndarray, size: int, seed: int = 0) -> np.ndarray:
 def sequence_hash(hashes: np.ndarray, seed: int = 0) -> np.uint64:
     """Hash of one whole sequence of word hashes."""
     return _range_hashes(mix(hashes, seed + 2), np.array([0]), np.array([len(hashes)]), _WORD_BASE)[0]
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the bytes of each span ``data[start:end]``."""
+    return _range_hashes(_BYTE_VALUES[data], starts, ends, _BASE)
