@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import json
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -31,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.storage import stored
+from encore.llm.storage import batch_rows, stored
 from encore.sources.tables import read_table
 
 WINDOW_TOKENS = 2048
@@ -41,20 +40,12 @@ SHARD_TOKENS = 3_000_000
 #: The seed's most telling tokens, with which the index is asked.
 QUERY_TOKENS = 24
 K1, B = 1.2, 0.75
-#: Cached stretches per worker, and the longest one kept.
-CACHE_ENTRIES, CACHE_CHARACTERS = 300_000, 48
 
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: A space inside a run of white space doesn't start a new word.
-_INNER_SPACE = re.compile(r"\s \s")
 
 
 class ByteTokenizer:
-    """A byte-level BPE tokenizer read from its JSON file.
-
-    Words start at single spaces, so the text between two of them is encoded on
-    its own and kept in a bounded cache.  Ids fit in 16 bits.
-    """
+    """A byte-level BPE tokenizer read from its JSON file.  Ids fit in 16 bits."""
 
     def __init__(self, definition: bytes):
         import tiktoken
@@ -70,34 +61,11 @@ class ByteTokenizer:
         self.encoding = tiktoken.Encoding("bytes", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
         if self.encoding.max_token_value >= 1 << 16:
             raise ValueError("token ids must fit in 16 bits")
-        self.known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
-        """Ids as little-endian 16-bit integers."""
-        if _INNER_SPACE.search(text) or text[:1] in ("", " ") or any(s in text for s in self.special):
-            return np.array(self.encoding.encode(text, allowed_special="all"), dtype="<u2").tobytes()
-        first, *rest = text.split(" ")
-        return self._stretch(first, "") + self._stretches(rest)
-
-    def _stretch(self, stretch: str, before: str = " ") -> bytes:
-        return np.array(self.encoding.encode_ordinary(before + stretch), dtype="<u2").tobytes()
-
-    def _stretches(self, stretches: list[str]) -> bytes:
-        known = self.known
-        try:
-            return b"".join(map(known.__getitem__, stretches))
-        except KeyError:
-            if len(known) > CACHE_ENTRIES:
-                known.clear()
-            out = []
-            for s in stretches:
-                ids = known.get(s)
-                if ids is None:
-                    ids = self._stretch(s)
-                    if len(s) <= CACHE_CHARACTERS:
-                        known[s] = ids
-                out.append(ids)
-            return b"".join(out)
+        """Ids as little-endian 16-bit integers; special tokens in the text count as such."""
+        allowed = "all" if any(s in text for s in self.special) else set()
+        return self.encoding.encode_to_numpy(text, allowed_special=allowed, disallowed_special=()).astype("<u2").tobytes()
 
 
 @lru_cache(maxsize=2)
@@ -111,6 +79,7 @@ def default_tokenizer() -> str:
 
 def tokenize(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """(doc_id, ids): each text's ids and the separator, as 16-bit integers."""
+    batch_rows(documents.sparkSession)
     definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_path or default_tokenizer()).read_bytes())
     end = np.array([SEPARATOR_ID], dtype="<u2").tobytes()
 

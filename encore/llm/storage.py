@@ -7,7 +7,7 @@ before it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from encore.session import scratch_dir
 
@@ -18,3 +18,11 @@ def stored(table: DataFrame, name: str) -> DataFrame:
     schema = table.schema
     table.write.parquet(path)
     return table.sparkSession.read.schema(schema).parquet(path)
+
+
+def batch_rows(spark: SparkSession, rows: int = 2000) -> None:
+    """Rows that Python workers get at once from here on.
+
+    Texts and shingle sets are wide; the session's default suits narrow rows.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
