@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.llm.storage import batch_rows
 from encore.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -115,6 +116,7 @@ def _score(model: LanguageModel, texts: list[str]) -> np.ndarray:
 
 def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Predicted language of each text: (doc_id, lang_pred, score)."""
+    batch_rows(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

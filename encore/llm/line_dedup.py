@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.storage import stored
+from encore.llm.storage import batch_rows, stored
 from encore.sources.tables import read_table
 
 MIN_CODE_POINTS = 40
@@ -223,6 +223,7 @@ def dedup_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Dat
     input columns except text.
     """
     spark = documents.sparkSession
+    batch_rows(spark)
     common = stored(common_keys(line_references(documents), min_documents), "common-lines")
     n_common = common.count()
     shards = -(-n_common // KEYS_PER_SHARD)

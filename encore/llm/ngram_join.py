@@ -7,8 +7,9 @@ sets are equal in at least one partition.  Each set therefore gives one
 signature per subset of the domain that it keeps when the ``k`` partitions
 that can differ are left out one way or another; single partitions are the
 smallest such subsets, and every other one contains them.  Sharing a signature
-is necessary for a link; a histogram of the shingles rules out most false pairs
-and the true similarity decides.
+is necessary for a link.  Histograms and parity bitmaps of the shingles, which
+never differ by more than the sets do, rule out most false pairs before whole
+sets are compared.
 
 Partitions that are empty, or hold only shingles of very common passages, say
 little and would bring unrelated documents together.  The number of partitions
@@ -35,7 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.components import components
-from encore.llm.storage import stored
+from encore.llm.storage import batch_rows, stored
 from encore.llm.words import find_words, mix, sequence_hash, text_chunks, window_hashes
 from encore.sources.tables import read_table
 
@@ -44,8 +45,16 @@ SPARE_PARTITIONS = 4
 #: documents.  The sample decides how much work is saved, never the result.
 COMMON_IN, SAMPLED_DOCUMENTS = 6, 4096
 HISTOGRAM_BINS = 64
+PARITY_BITS = 4
+#: Bytes of a set's outline: its histogram, then its parities folded to 1024 bits.
+OUTLINE_BYTES = HISTOGRAM_BINS + 128
 #: Members of one signature that are compared with each other at once.
 BLOCK_ROWS = 2000
+#: From this many members on, a signature's rows carry their whole parity bitmaps,
+#: so that the many pairs of a large family are settled where they are found.
+FAMILY_ROWS = 24
+#: Most document ids that are broadcast; more are joined by a shuffle.
+BROADCAST_IDS = 1_000_000
 #: Bands grow by this many steps of the smallest size ratio that can still match.
 STEPS_PER_BAND = 3
 
@@ -187,17 +196,23 @@ def _shared_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def _close_across(percent: int):
-    """Pairs of different components that their histograms let through.
+    """Pairs of different components that their outlines let through.
 
     Takes rows sorted by (signature, low, high), each such group of bounded
-    size, and compares the histograms of a group's members with each other.
+    size, and compares the outlines of a group's members with each other.
     """
 
-    def compare(ids, groups, bins, sizes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def compare(ids, groups, bins, odd, sizes, whole) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for i in range(len(ids) - 1):
             differing = np.abs(bins[i + 1 :] - bins[i]).sum(axis=1, dtype=np.int32)
             close = differing * (100 + percent) <= (sizes[i + 1 :] + sizes[i]) * (100 - percent)
-            other = ids[i + 1 :][close & (groups[i + 1 :] != groups[i])]
+            at = np.flatnonzero(close & (groups[i + 1 :] != groups[i])) + i + 1
+            differing = np.bitwise_count(odd[at] ^ odd[i]).sum(axis=1, dtype=np.int64)
+            at = at[differing * (100 + percent) <= (sizes[at] + sizes[i]) * (100 - percent)]
+            if whole[i] is not None:
+                limits = (sizes[at] + sizes[i]) * (100 - percent) // (100 + percent)
+                at = at[[parity_difference(whole[j], whole[i]) <= most for j, most in zip(at.tolist(), limits.tolist(), strict=True)]] if len(at) else at
+            other = ids[at]
             if len(other):
                 yield np.minimum(other, ids[i]), np.maximum(other, ids[i])
 
@@ -214,8 +229,10 @@ def _close_across(percent: int):
                 rest = table.slice(edges[-2]).to_batches()[0]
                 edges = edges[:-1]
             ids, groups, sizes = (table.column(i).to_numpy() for i in (3, 4, 6))
-            bins = np.frombuffer(b"".join(table.column(5).to_pylist()), dtype=np.uint8).reshape(-1, HISTOGRAM_BINS).astype(np.int16)
-            found = [p for x, y in zip(edges[:-1], edges[1:], strict=True) for p in compare(ids[x:y], groups[x:y], bins[x:y], sizes[x:y])]
+            outlines = np.frombuffer(b"".join(table.column(5).to_pylist()), dtype=np.uint8).reshape(-1, OUTLINE_BYTES)
+            bins, odd = outlines[:, :HISTOGRAM_BINS].astype(np.int16), np.ascontiguousarray(outlines[:, HISTOGRAM_BINS:]).view(np.uint64)
+            columns = (ids, groups, bins, odd, sizes, table.column(7).to_pylist())
+            found = [p for x, y in zip(edges[:-1], edges[1:], strict=True) for p in compare(*(c[x:y] for c in columns))]
             if found:
                 a, b = (np.concatenate(x) for x in zip(*found, strict=True))
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
@@ -229,17 +246,31 @@ def _and_last(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
     yield None
 
 
+def parities(own: np.ndarray) -> bytes:
+    """A bitmap of several bits per shingle: whether each bit was hit an odd number of times."""
+    bits = 1 << max(6, int(PARITY_BITS * len(own) - 1).bit_length())
+    odd = np.bincount(mix(own, 4) & np.uint64(bits - 1), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def parity_difference(x, y) -> int:
+    """Differing bits of two sets' parities: at most the number of shingles in one set only."""
+    x, y = (np.frombuffer(v, dtype=np.uint64) for v in (x, y))
+    while len(x) != len(y):  # the longer one folds to the size of the shorter
+        x, y = sorted((x, y), key=len)
+        y = y[: len(y) // 2] ^ y[len(y) // 2 :]
+    return int(np.bitwise_count(x ^ y).sum())
+
+
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets reach the similarity."""
 
     def compatible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Two sets differ in at least as many shingles as their histograms do.
         for batch in batches:
-            x, y = (np.frombuffer(b"".join(batch.column(i).to_pylist()), dtype=np.uint8).reshape(-1, HISTOGRAM_BINS).astype(np.int16) for i in (2, 3))
-            x_size, y_size = (batch.column(i).to_numpy() for i in (4, 5))
-            differing = np.abs(x - y).sum(axis=1, dtype=np.int64)
-            kept = differing * (100 + percent) <= (x_size + y_size) * (100 - percent)
-            yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(kept))
+            kept = []
+            for x, y, n in zip(batch.column(2), batch.column(3), batch.column(4).to_pylist(), strict=True):
+                kept.append(parity_difference(x.as_buffer(), y.as_buffer()) * (100 + percent) <= n * (100 - percent))
+            yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -255,16 +286,20 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 kept.append(linked)
             yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("a_shingles"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("b_shingles"))
-    sizes = sets.select("doc_id", "histogram", "n")
+    sketches = sets.select("doc_id", "parities", "n")
     close = (
-        pairs.join(sizes.toDF("b", "b_histogram", "b_size"), "b")
-        .join(sizes.toDF("a", "a_histogram", "a_size"), "a")
-        .select("a", "b", "a_histogram", "b_histogram", "a_size", "b_size")
+        pairs.join(sketches.toDF("b", "b_parities", "b_size"), "b")
+        .join(sketches.toDF("a", "a_parities", "a_size"), "a")
+        .select("a", "b", "a_parities", "b_parities", (F.col("a_size") + F.col("b_size")).alias("n"))
         .mapInArrow(compatible, "a long, b long")
     )
     close = stored(close, "close-pairs")
+    ids = close.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    if 2 * close.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    # Whole sets are wide: only those of close pairs are shuffled.
+    whole = sets.select("doc_id", "shingles").join(ids, "doc_id", "left_semi")
+    left, right = whole.toDF("a", "a_shingles"), whole.toDF("b", "b_shingles")
     matched = close.join(right, "b").join(left, "a").select("a", "b", "a_shingles", "b_shingles")
     return matched.mapInArrow(verify, "a long, b long")
 
@@ -272,17 +307,20 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _sets_of(documents: DataFrame, size: int) -> DataFrame:
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own, bins, counts = [], [], []
+            own, outlines, odd, counts = [], [], [], []
             for s in shingle_sets(batch.column(1), size):
                 own.append(s.tobytes())
-                bins.append(np.minimum(np.bincount(mix(s, 3) % np.uint64(HISTOGRAM_BINS), minlength=HISTOGRAM_BINS), 255).astype(np.uint8).tobytes())
+                histogram = np.bincount(mix(s, 3) % np.uint64(HISTOGRAM_BINS), minlength=HISTOGRAM_BINS)
+                folded = np.bincount(mix(s, 4) & np.uint64(1023), minlength=1024) & 1
+                outlines.append(np.minimum(histogram, 255).astype(np.uint8).tobytes() + np.packbits(folded.astype(np.uint8)).tobytes())
+                odd.append(parities(s))
                 counts.append(len(s))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(own, pa.binary()), pa.array(bins, pa.binary()), pa.array(counts, pa.int64())],
-                ["doc_id", "shingles", "histogram", "n"],
+                [batch.column(0), pa.array(own, pa.binary()), pa.array(outlines, pa.binary()), pa.array(odd, pa.binary()), pa.array(counts, pa.int64())],
+                ["doc_id", "shingles", "outline", "parities", "n"],
             )
 
-    return documents.mapInArrow(sets, "doc_id long, shingles binary, histogram binary, n long")
+    return documents.mapInArrow(sets, "doc_id long, shingles binary, outline binary, parities binary, n long")
 
 
 def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -294,19 +332,23 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 80
     Rows that repeat a doc_id with equal text are one document; with different
     texts, each text is compared and the id joins their groups.
     """
+    spark = documents.sparkSession
+    batch_rows(spark)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     keyed = stored(texts.mapInArrow(_set_keys(size), "doc_id long, n_shingles long, set_key binary"), "shingle-sets")
     classes = stored(
         keyed.where("n_shingles > 0 and doc_id is not null").groupBy("set_key").agg(F.min("doc_id").alias("class_id")), "set-classes"
     )
     first = texts.join(classes.select(F.col("class_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    common = documents.sparkSession.sparkContext.broadcast(_common_shingles(first, keyed.count(), size))
+    common = spark.sparkContext.broadcast(_common_shingles(first, keyed.count(), size))
     marked = first.mapInArrow(_signature_rows(size, percent, common), "signature long, doc_id long")
-    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    batch_rows(spark, 10_000)
     shared = stored(
         marked.repartition(parts, "signature").sortWithinPartitions("signature").mapInArrow(_shared_signatures, "signature long, doc_id long"),
         "shared-signatures",
     )
+    batch_rows(spark, 500)
     sets = stored(_sets_of(texts.join(shared.select("doc_id").distinct(), "doc_id", "left_semi"), size), "candidate-sets")
 
     # Compare the members of each signature with the one that shares most with others.
@@ -322,14 +364,15 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 80
         "signature", "doc_id", F.coalesce("component", "doc_id").alias("component")
     )
     mixed = labelled.groupBy("signature").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("members"))
-    mixed = mixed.where("least < most").select("signature", F.ceil(F.col("members") / BLOCK_ROWS).cast("int").alias("blocks"))
+    mixed = mixed.where("least < most").select("signature", "members", F.ceil(F.col("members") / BLOCK_ROWS).cast("int").alias("blocks"))
     blocks = (
         labelled.join(mixed, "signature")
         .withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("signature", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "doc_id", "component")
-        .join(sets.select("doc_id", "histogram", "n"), "doc_id")
-        .select("signature", "low", "high", "doc_id", "component", "histogram", "n")
+        .select("signature", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "doc_id", "component", "members")
+        .join(sets.select("doc_id", "outline", "n", "parities"), "doc_id")
+        .withColumn("parities", F.when(F.col("members") >= FAMILY_ROWS, F.col("parities")))
+        .select("signature", "low", "high", "doc_id", "component", "outline", "n", "parities")
     )
     across = (
         blocks.repartition(parts, "signature", "low", "high")

@@ -5,12 +5,6 @@ model's compiled character map is replaced, and the source position of every
 byte is recorded.  Pieces cover the normalised text without gaps, so each one
 projects to a byte span of the original text through that record.
 
-No piece of a BPE model holds a space after another character, so the stretch
-from one space to the next can be encoded on its own.  Such stretches repeat a
-lot; their ids are kept in a bounded cache.  Texts in which that doesn't hold
-(runs of spaces, or the model's own space mark) are encoded as a whole.  Both
-ways give the library's ids.
-
 A null text is treated as empty: it has the begin and end ids only.
 """
 
@@ -27,11 +21,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from encore.llm.storage import batch_rows
 from encore.sources.tables import read_table
 
 SPACE_MARK = "▁"
-#: Cached stretches per worker, and the longest one kept.
-CACHE_ENTRIES, CACHE_CHARACTERS = 300_000, 48
 
 
 class CharacterMap:
@@ -106,29 +99,10 @@ class PieceCodec:
         for widths in (self.widths, self.marked_widths):
             widths[kinds == 6] = 1  # a single byte
             widths[(kinds == 3) | (kinds == 2)] = 0  # control pieces
-        self.by_stretch = not self.map.units and not any(SPACE_MARK in p.lstrip(SPACE_MARK) for p in pieces)
-        self.edges = tuple(np.array([i], "<u4").tobytes() for i in (self.processor.bos_id(), self.processor.eos_id()))
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> np.ndarray:
-        """Ids of the text, with begin and end ids."""
-        if not self.by_stretch or "  " in text or SPACE_MARK in text or text[:1] in ("", " ") or text[-1] == " ":
-            return np.array(self.processor.encode(text, add_bos=True, add_eos=True), dtype="<u4")
-        stretches = text.split(" ")
-        known = self.known
-        try:
-            ids = b"".join(map(known.__getitem__, stretches))
-        except KeyError:
-            if len(known) > CACHE_ENTRIES:
-                known.clear()
-            new = list({s for s in stretches if s not in known})
-            found = {s: np.array(i, "<u4").tobytes() for s, i in zip(new, self.processor.encode(new, num_threads=1), strict=True)}
-            known.update(found)
-            ids = b"".join(map(known.__getitem__, stretches))
-            for s in found:
-                if len(s) > CACHE_CHARACTERS:
-                    del known[s]
-        return np.frombuffer(self.edges[0] + ids + self.edges[1], dtype="<u4")
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of each text, with begin and end ids."""
+        return [np.array(i, dtype="<u4") for i in self.processor.encode(texts, add_bos=True, add_eos=True, num_threads=1)]
 
     def spans(self, text: str, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and end byte of each piece in the original text.
@@ -166,7 +140,7 @@ def encode_documents(documents: DataFrame, model_path: str | None = None) -> Dat
         codec = codec_of(model)
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
-            ids = [codec.encode(t) for t in texts]
+            ids = codec.encode(texts)
             spans = [codec.spans(t, i) for t, i in zip(texts, ids, strict=True)]
             columns = ([i.astype(np.int32) for i in ids], [s for s, _ in spans], [e for _, e in spans])
             kinds = (pa.int32(), pa.int64(), pa.int64())
@@ -184,6 +158,7 @@ def round_trip_digests(documents: DataFrame, model_path: str | None = None) -> D
     Returns doc_id, n_tokens, ids_sha256 (ids as little-endian 32-bit
     integers), decoded_sha256, and covered_bytes, the end of the last span.
     """
+    batch_rows(documents.sparkSession)
     model = Path(model_path or default_model()).read_bytes()
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,7 +167,7 @@ def round_trip_digests(documents: DataFrame, model_path: str | None = None) -> D
             for at in range(0, whole.num_rows, 256):  # ids of few texts at a time
                 batch = whole.slice(at, 256)
                 texts = [t or "" for t in batch.column(1).to_pylist()]
-                ids = [codec.encode(t) for t in texts]
+                ids = codec.encode(texts)
                 decoded = codec.decode(ids)
                 yield pa.RecordBatch.from_arrays(
                     [

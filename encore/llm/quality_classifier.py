@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from encore.llm.language_id import fold
 from encore.llm.profiles import FEATURES, profile
 from encore.llm.words import text_chunks
+from encore.llm.storage import batch_rows
 from encore.sources.tables import read_table
 
 #: Largest number of trusted and of unlabelled documents to learn from.
@@ -117,6 +118,7 @@ def train(documents: DataFrame, labels: DataFrame) -> QualityModel | None:
 
 def score_documents(documents: DataFrame, model: QualityModel | None) -> DataFrame:
     """(doc_id, text, score) followed by the other input columns."""
+    batch_rows(documents.sparkSession)
     others = [c for c in documents.columns if c not in ("doc_id", "text", "score")]
     rows = documents.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *others).alias("others"))
     shared = documents.sparkSession.sparkContext.broadcast(model)

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from encore.llm.profiles import FEATURES, SYMBOLS, count_in, profile
 from encore.llm.words import Words, find_words, mix, span_hashes, text_chunks, window_hashes
+from encore.llm.storage import batch_rows
 from encore.sources.tables import read_table
 
 MIN_WORDS = 10
@@ -189,6 +190,7 @@ def judge_documents(documents: DataFrame, field: LineField | None) -> DataFrame:
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed, kept and content_share.
     """
+    batch_rows(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(field)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

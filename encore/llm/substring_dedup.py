@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.storage import stored
+from encore.llm.storage import batch_rows, stored
 from encore.llm.words import find_words, mix, text_chunks, window_hashes
 from encore.sources.tables import read_table
 
@@ -177,6 +177,7 @@ def repeated_pieces(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFra
     apart.
     """
     spark = documents.sparkSession
+    batch_rows(spark)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text").where("doc_id is not null")
     anchors = texts.select("doc_id", "text").mapInArrow(_anchor_rows(window), "anchor long, doc_id long")
     several = anchors.groupBy("anchor").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"), F.count("*").alias("n"))
