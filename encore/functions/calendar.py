@@ -25,11 +25,13 @@ def _col(c: Column | str) -> Column:
 
 def event_time(ts: Column | str) -> Column:
     """Epoch-millisecond text to a timestamp; NULL unless a whole number in range."""
-    text = _col(ts).cast("string")
-    millis = F.when(text.rlike(r"^-?[0-9]{1,19}$"), text.try_cast("long"))
-    return F.when(
-        millis.between(F.lit(MIN_MILLIS), F.lit(MAX_MILLIS)), F.timestamp_millis(millis)
-    )
+
+    def parsed(text: Column) -> Column:
+        millis = F.when(text.rlike(r"^-?[0-9]{1,19}$"), text.try_cast("long"))
+        return F.when(millis.between(F.lit(MIN_MILLIS), F.lit(MAX_MILLIS)), F.timestamp_millis(millis))
+
+    # Bound once: ``ts`` can hold a whole JSON parse, which would be repeated.
+    return F.transform(F.array(_col(ts).cast("string")), parsed)[0]
 
 
 def event_year(t: Column | str) -> Column:

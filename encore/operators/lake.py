@@ -81,6 +81,9 @@ def empty_partitions(spark: SparkSession, path: str, schema: T.StructType,
     specs = list(specs)
     if not specs:
         return 0
+    # Only a static overwrite clears partitions that get no rows.
+    setting = "spark.sql.sources.partitionOverwriteMode"
+    mode = spark.conf.get(setting)
     name = f"encore_tmp_{uuid.uuid4().hex[:12]}"
     view = f"{name}_rows"
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
@@ -88,6 +91,7 @@ def empty_partitions(spark: SparkSession, path: str, schema: T.StructType,
         f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY "
         f"({', '.join('`' + p + '`' for p in partitions)}) LOCATION '{path}'")
     try:
+        spark.conf.set(setting, "static")
         spark.createDataFrame([], schema).createOrReplaceTempView(view)
         data = [f.name for f in schema.fields if f.name not in partitions]
         for spec in specs:
@@ -97,6 +101,7 @@ def empty_partitions(spark: SparkSession, path: str, schema: T.StructType,
                 f"INSERT OVERWRITE TABLE {name} PARTITION ({clause}) "
                 f"SELECT {', '.join('`' + c + '`' for c in data + dynamic)} FROM {view}")
     finally:
+        spark.conf.set(setting, mode)
         spark.sql(f"DROP TABLE IF EXISTS {name}")
         spark.catalog.dropTempView(view)
     return len(specs)

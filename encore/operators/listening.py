@@ -270,10 +270,11 @@ def similar_songs(listens: DataFrame, k: int = 10, min_shared: int = 2,
                       F.col("n").alias("nb"))
     scored = (both.join(na, ["a_artist", "a_song"]).join(nb, ["b_artist", "b_song"])
               .withColumn("cosine", F.col("shared") / F.sqrt(F.col("na") * F.col("nb"))))
-    # Equal cosines (the same ratio from different counts) may differ in the
-    # last bits of a double; ranking on 12 decimals lets ``shared`` break them.
+    # Ranked on the squared cosine as one division, so that equal ratios from
+    # different counts are equal doubles and ``shared`` breaks the tie.
+    square = (F.col("shared") * F.col("shared")) / (F.col("na") * F.col("nb"))
     w = Window.partitionBy("a_artist", "a_song").orderBy(
-        F.round("cosine", 12).desc(), F.col("shared").desc(),
+        square.desc(), F.col("shared").desc(),
         F.col("b_artist").asc(), F.col("b_song").asc())
     ranked = scored.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
     return ranked.select(F.col("a_artist").alias("artist"), F.col("a_song").alias("song"), "rank",

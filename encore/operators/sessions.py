@@ -90,7 +90,7 @@ def daily_cycle(sessions: DataFrame) -> DataFrame:
     w = Window.partitionBy(F.lit(0))
     return full.select(
         "hour_of_day", F.col("sessions").cast("long").alias("sessions"),
-        (F.col("sessions") / (F.sum("sessions").over(w) / F.lit(24.0))).alias("ratio"),
+        F.try_divide(F.col("sessions"), F.sum("sessions").over(w) / F.lit(24.0)).alias("ratio"),
     )
 
 
@@ -261,11 +261,9 @@ def sample_sessions(page_views: DataFrame, fraction: float = 0.1, seed: int = 7,
     strata = rows.groupBy("sessionId").agg(F.min_by("level", _order_key()).alias("stratum")) \
         .withColumn("_u", u)
     cut = strata.groupBy(F.col("stratum").alias("_s")).agg(
-        F.percentile_approx("_u", fraction, accuracy).alias("_cut"),
-        F.count(F.lit(1)).alias("_n"))
-    # A stratum too small to expect half a chosen session keeps none.
+        F.percentile_approx("_u", fraction, accuracy).alias("_cut"))
     chosen = strata.join(cut, F.col("stratum").eqNullSafe(F.col("_s"))) \
-        .where((F.col("_u") <= F.col("_cut")) & (F.col("_n") * F.lit(fraction) >= F.lit(0.5))) \
+        .where(F.col("_u") <= F.col("_cut")) \
         .select("sessionId", "stratum")
     return rows.join(chosen, "sessionId").select("sessionId", "partition", "offset", "stratum")
 
@@ -291,6 +289,6 @@ def sequence_gaps(page_views_all: DataFrame) -> DataFrame:
     per = rows.groupBy("sessionId").agg(
         F.count_distinct("itemInSession").alias("items_seen"),
         F.max("itemInSession").alias("last_item"))
-    return per.withColumn("missing", F.col("last_item") + 1 - F.col("items_seen")).where(
+    return per.withColumn("missing", F.col("last_item").cast("long") + 1 - F.col("items_seen")).where(
         F.col("missing") > 0).select("sessionId", "items_seen", "last_item",
                                      F.col("missing").cast("long").alias("missing"))

@@ -36,8 +36,7 @@ def read_topic(
             .option("kafka.bootstrap.servers", source["kafka"])
             .option("startingOffsets", starting_offsets)
         )
-        reader = reader.option("subscribe", topic) if topic else reader.option(
-            "subscribePattern", ".*_events")
+        reader = reader.option("subscribe", topic or ",".join(schemas.TOPICS))
         if max_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", max_per_trigger)
         df = reader.load()

@@ -68,6 +68,8 @@ def start_all(
     """One ingest query per topic, each with its own lake folder
     (``root/<topic>``) and checkpoint (``root/_checkpoints/<topic>``)."""
     started: dict[str, StreamingQuery] = {}
+    # From here on, a query that ends counts, even before anyone waits for it.
+    spark.streams.resetTerminated()
     try:
         for t in topic_names:
             started[t] = start_ingest(spark, source, t, f"{root}/{t}",
@@ -89,7 +91,6 @@ def stop_all(queries: Iterable[StreamingQuery]) -> None:
 def run_until_any_ends(spark: SparkSession, queries: dict[str, StreamingQuery]) -> None:
     """Block until one query ends (or fails), then stop all of them; an
     interrupt stops all of them too."""
-    spark.streams.resetTerminated()
     try:
         spark.streams.awaitAnyTermination()
     finally:
