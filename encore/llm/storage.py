@@ -2,7 +2,8 @@
 
 A table that several jobs read is written once below ``spark.checkpoint.dir``
 and read back, which cuts its lineage: executors lost later recompute nothing
-before it.
+before it.  The shuffle files behind it are then of no more use; they are removed
+with the write, not whenever the driver next collects garbage.
 """
 
 from __future__ import annotations
@@ -11,13 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from encore.session import scratch_dir
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(table: DataFrame, name: str) -> DataFrame:
     """Write ``table`` to a new shared folder and return it as read from there."""
     path = scratch_dir(table.sparkSession, name)
-    schema = table.schema
-    table.write.parquet(path)
-    return table.sparkSession.read.schema(schema).parquet(path)
+    spark, schema = table.sparkSession, table.schema
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        table.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(schema).parquet(path)
 
 
 def batch_rows(spark: SparkSession, rows: int = 2000) -> None:
