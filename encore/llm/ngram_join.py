@@ -359,12 +359,19 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 80
     links = stored(_links(pairs.distinct(), sets, percent), "near-links")
     found = components(links)
 
-    # Compare those that are still apart, in blocks of bounded size.
+    # Compare those that are still apart, in blocks of bounded size.  Signatures with
+    # the same members say the same, so one of them is enough.
     labelled = shared.join(found, F.col("doc_id") == F.col("node"), "left").select(
         "signature", "doc_id", F.coalesce("component", "doc_id").alias("component")
     )
-    mixed = labelled.groupBy("signature").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("members"))
-    mixed = mixed.where("least < most").select("signature", "members", F.ceil(F.col("members") / BLOCK_ROWS).cast("int").alias("blocks"))
+    mixed = labelled.groupBy("signature").agg(
+        F.min("component").alias("least"),
+        F.max("component").alias("most"),
+        F.count("*").alias("members"),
+        F.sum(F.xxhash64("doc_id").cast("decimal(20,0)")).alias("content"),
+    )
+    mixed = mixed.where("least < most").groupBy("members", "content").agg(F.min("signature").alias("signature"))
+    mixed = mixed.select("signature", "members", F.ceil(F.col("members") / BLOCK_ROWS).cast("int").alias("blocks"))
     blocks = (
         labelled.join(mixed, "signature")
         .withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))

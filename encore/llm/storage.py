@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from encore.session import scratch_dir
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_BYTES = 16 << 20
 
 
 def stored(table: DataFrame, name: str) -> DataFrame:
@@ -31,6 +32,8 @@ def stored(table: DataFrame, name: str) -> DataFrame:
 def batch_rows(spark: SparkSession, rows: int = 2000) -> None:
     """Rows that Python workers get at once from here on.
 
-    Texts and shingle sets are wide; the session's default suits narrow rows.
+    Texts and shingle sets are wide; the session's default suits narrow rows.  A
+    run of very long texts is cut by its bytes.
     """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
