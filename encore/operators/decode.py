@@ -166,6 +166,16 @@ def page_views(messages: DataFrame, keep: Sequence[str] = ("partition", "offset"
     return rows.where(F.col("t").isNotNull() == anchor)
 
 
+def page_view_copies(messages: DataFrame, keep: Sequence[str] = ("partition", "offset")) -> DataFrame:
+    """Decoded page views with a valid event time, resent copies included.
+
+    For measures that only take first and last rows or distinct values, which
+    copies can't change; it saves shuffling the payloads.
+    """
+    rows = messages.where(F.col("topic") == schemas.PAGE_VIEW)
+    return enrich_events(rows, schemas.PAGE_VIEW, keep=keep, with_t=True).where(F.col("t").isNotNull())
+
+
 def warehouse_projection(df: DataFrame) -> DataFrame:
     """The 14 warehouse columns, numbers widened to 64 bits."""
     return df.select(*[F.col(n).cast(t).alias(n) for n, t in schemas.WAREHOUSE_COLUMNS])

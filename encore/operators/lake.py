@@ -69,6 +69,14 @@ def _spec_sql(spec: dict) -> str:
     return ", ".join(f"`{k}` = {lit(v)}" for k, v in spec.items())
 
 
+def require_batch_lake(spark: SparkSession, path: str) -> None:
+    """Refuse a folder written by a stream: its sink log names each data file,
+    so readers would fail once files are replaced."""
+    log = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_spark_metadata")
+    if log.getFileSystem(spark._jsc.hadoopConfiguration()).exists(log):
+        raise ValueError(f"{path} is written by a stream; copy it with write_lake before changing its files")
+
+
 def empty_partitions(spark: SparkSession, path: str, schema: T.StructType,
                      specs: Iterable[dict], partitions: Sequence[str] = PCOLS) -> int:
     """Make the partitions matching each (possibly partial) spec empty.
@@ -81,6 +89,7 @@ def empty_partitions(spark: SparkSession, path: str, schema: T.StructType,
     specs = list(specs)
     if not specs:
         return 0
+    require_batch_lake(spark, path)
     # Only a static overwrite clears partitions that get no rows.
     setting = "spark.sql.sources.partitionOverwriteMode"
     mode = spark.conf.get(setting)
@@ -117,6 +126,7 @@ def compact(spark: SparkSession, path: str, target_file_mb: int = 128,
     partition overwrite: each partition's new files are committed in one step
     that replaces the old ones, so readers never see both.
     """
+    require_batch_lake(spark, path)
     schema = schema or schemas.LAKE_LISTEN_SCHEMA
     inv = inventory(spark, path, schema)
     before_rows = inv.collect()

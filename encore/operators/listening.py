@@ -218,6 +218,7 @@ def play_completion(listens: DataFrame, bucket_seconds: int = 3600) -> DataFrame
     rows = with_event_time(listens.distinct()).where(F.col("sessionId").isNotNull())
     # A row hash closes ties so that every step sees the same total order.
     rows = rows.withColumn("_h", F.xxhash64(*[F.col(c) for c in listens.columns]))
+    rows = rows.select("sessionId", "t", "itemInSession", "duration", "_h", *SONG)
     linked = ordered.with_neighbors(
         rows, keys=["sessionId"], order=["t", "itemInSession", "song", "_h"],
         bucket=ordered.hour_bucket("t", bucket_seconds), carry=["t"], prev=False)

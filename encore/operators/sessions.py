@@ -123,15 +123,24 @@ def day_type_traffic(sessions: DataFrame, holidays: list[str]) -> DataFrame:
 def concurrent_sessions(sessions: DataFrame) -> DataFrame:
     """Sessions open at some moment of each clock hour, from the first start
     hour to the last end hour, zero hours included."""
+    hour = F.expr("interval 1 hour")
     spans = sessions.select(
         calendar.hour_start("start_time").alias("a"), calendar.hour_start("end_time").alias("b"))
-    # A session is counted in every hour from its start hour to its end hour.
-    open_hours = spans.select(F.explode(F.sequence("a", "b", F.expr("interval 1 hour"))).alias("hour_start"))
-    per_hour = open_hours.groupBy("hour_start").agg(F.count(F.lit(1)).alias("sessions"))
+    # A session counts from its start hour on and no longer after its end hour.
+    steps = spans.select(F.explode(F.array(
+        F.struct(F.col("a").alias("hour_start"), F.lit(1).alias("step")),
+        F.struct((F.col("b") + hour).alias("hour_start"), F.lit(-1).alias("step")))).alias("s"))
+    per_hour = steps.groupBy("s.hour_start").agg(F.sum("s.step").alias("step"))
     span = spans.agg(F.min("a").alias("lo"), F.max("b").alias("hi"))
-    hours = span.select(F.explode(F.sequence("lo", "hi", F.expr("interval 1 hour"))).alias("hour_start"))
-    return hours.join(per_hour, "hour_start", "left").select(
-        "hour_start", F.coalesce(F.col("sessions"), F.lit(0)).cast("long").alias("sessions"))
+    days = span.select("lo", "hi", F.explode(F.sequence(F.to_date("lo"), F.to_date("hi"))).alias("day"))
+    hours = days.select("lo", "hi", F.explode(F.sequence(
+        F.col("day").cast("timestamp"), F.col("day").cast("timestamp") + F.expr("interval 23 hours"), hour,
+    )).alias("hour_start")).where(F.col("hour_start").between(F.col("lo"), F.col("hi")))
+    changes = hours.join(per_hour, "hour_start", "left").select(
+        "hour_start", F.coalesce(F.col("step"), F.lit(0)).alias("step"))
+    counted = ordered.running_sum(
+        changes, [], ["hour_start"], ordered.hour_bucket("hour_start", 365 * 86400), "step", "sessions")
+    return counted.select("hour_start", F.col("sessions").cast("long").alias("sessions"))
 
 
 def upgrade_funnel(page_views: DataFrame) -> DataFrame:

@@ -26,6 +26,10 @@ def _page_views(spark: SparkSession, root: str) -> DataFrame:
     return decode.page_views(_messages(spark, root))
 
 
+def _page_view_copies(spark: SparkSession, root: str) -> DataFrame:
+    return decode.page_view_copies(_messages(spark, root))
+
+
 def _decoded(spark: SparkSession, root: str, topic: str) -> DataFrame:
     return decode.enrich_events(
         tables.topic_messages(spark, root).where(F.col("topic") == topic), topic)
@@ -133,17 +137,17 @@ def session_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def entry_states(spark: SparkSession, root: str) -> DataFrame:
     """How sessions begin."""
-    return sessions.entry_states(_page_views(spark, root))
+    return sessions.entry_states(_page_view_copies(spark, root))
 
 
 def new_user_entry_states(spark: SparkSession, root: str) -> DataFrame:
     """How new users arrive."""
-    return sessions.new_user_entry_states(_page_views(spark, root))
+    return sessions.new_user_entry_states(_page_view_copies(spark, root))
 
 
 def daily_cycle(spark: SparkSession, root: str) -> DataFrame:
     """Session starts per hour of day."""
-    return sessions.daily_cycle(sessions.session_summary(_page_views(spark, root)))
+    return sessions.daily_cycle(sessions.session_summary(_page_view_copies(spark, root)))
 
 
 DEFAULT_HOLIDAYS = ("2024-02-19", "2024-03-29")
@@ -152,22 +156,22 @@ DEFAULT_HOLIDAYS = ("2024-02-19", "2024-03-29")
 def day_type_traffic(spark: SparkSession, root: str,
                      holidays: Sequence[str] = DEFAULT_HOLIDAYS) -> DataFrame:
     """Mean session starts per weekday, weekend day and holiday."""
-    return sessions.day_type_traffic(sessions.session_summary(_page_views(spark, root)), list(holidays))
+    return sessions.day_type_traffic(sessions.session_summary(_page_view_copies(spark, root)), list(holidays))
 
 
 def concurrent_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Sessions open per clock hour."""
-    return sessions.concurrent_sessions(sessions.session_summary(_page_views(spark, root)))
+    return sessions.concurrent_sessions(sessions.session_summary(_page_view_copies(spark, root)))
 
 
 def upgrade_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Daily upgrade-page visitors and conversions."""
-    return sessions.upgrade_funnel(_page_views(spark, root))
+    return sessions.upgrade_funnel(_page_view_copies(spark, root))
 
 
 def session_gap_stats(spark: SparkSession, root: str) -> DataFrame:
     """Pauses between a user's sessions."""
-    return sessions.session_gaps(sessions.session_summary(_page_views(spark, root)))
+    return sessions.session_gaps(sessions.session_summary(_page_view_copies(spark, root)))
 
 
 def page_transitions(spark: SparkSession, root: str) -> DataFrame:
@@ -207,12 +211,12 @@ def approx_session_length_quantiles(spark: SparkSession, root: str,
 
 def user_growth(spark: SparkSession, root: str, period: str = "month") -> DataFrame:
     """Active, new and lost users per period."""
-    return audience.user_growth(_page_views(spark, root), period)
+    return audience.user_growth(_page_view_copies(spark, root), period)
 
 
 def weekly_retention(spark: SparkSession, root: str) -> DataFrame:
     """Weekly cohort retention."""
-    return audience.weekly_retention(_page_views(spark, root))
+    return audience.weekly_retention(_page_view_copies(spark, root))
 
 
 def user_profiles(spark: SparkSession, root: str) -> DataFrame:

@@ -109,6 +109,9 @@ def run_update_query(agg: DataFrame, out: str, checkpoint: str) -> None:
 # Replaying an archive delivers all of it at once, so the watermark's lateness
 # must cover the archive's whole time span for no row to count as late.
 ARCHIVE_LATENESS = "3650 days"
+# All valid event times, years 1 to 9999, lie within this span.
+WHOLE_CALENDAR = "3652059 days"
+
 
 def _source(root: str) -> dict:
     return topics.table_source(root)
@@ -155,7 +158,7 @@ def live_active_users(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     base = scratch_dir(spark, "live-users")
     stream = topics.read_topic(spark, _source(root))
-    run_update_query(active_user_counters(stream, lateness=ARCHIVE_LATENESS), f"{base}/out", f"{base}/_checkpoint")
+    run_update_query(active_user_counters(stream, lateness=WHOLE_CALENDAR), f"{base}/out", f"{base}/_checkpoint")
     latest = latest_versions(spark, f"{base}/out", ["window_start", "userId"],
                              "window_start timestamp, userId int, events long")
     return latest.groupBy("window_start").agg(
@@ -167,7 +170,7 @@ def live_error_rate(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     base = scratch_dir(spark, "live-errors")
     stream = topics.read_topic(spark, _source(root))
-    run_update_query(error_rate(stream, lateness=ARCHIVE_LATENESS), f"{base}/out", f"{base}/_checkpoint")
+    run_update_query(error_rate(stream, lateness=WHOLE_CALENDAR), f"{base}/out", f"{base}/_checkpoint")
     latest = latest_versions(spark, f"{base}/out", ["window_start"],
                              "window_start timestamp, requests long, errors long")
     return latest.withColumn("rate", F.col("errors") / F.col("requests"))
