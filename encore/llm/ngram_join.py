@@ -27,6 +27,7 @@ per member, not one per pair.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,7 +37,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.components import components
-from encore.llm.storage import batch_rows, stored
+from encore.llm.storage import batch_rows, stored, stored_alone
 from encore.llm.words import find_words, mix, sequence_hash, text_chunks, window_hashes
 from encore.sources.tables import read_table
 
@@ -55,6 +56,9 @@ BLOCK_ROWS = 2000
 FAMILY_ROWS = 24
 #: Most document ids that are broadcast; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
+#: Rows for each document that one pass over the signatures shuffles with their
+#: outlines; more rows take more passes, so disk grows as the documents do.
+PASS_ROWS = 2
 #: Bands grow by this many steps of the smallest size ratio that can still match.
 STEPS_PER_BAND = 3
 
@@ -331,7 +335,13 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 80
     words link with nothing.  Rows with a null doc_id get a null component.
     Rows that repeat a doc_id with equal text are one document; with different
     texts, each text is compared and the id joins their groups.
+
+    The result is a stored table; the far larger ones behind it are removed.
     """
+    return stored_alone(documents.sparkSession, "near-copies", lambda: _groups(documents, size, percent))
+
+
+def _groups(documents: DataFrame, size: int, percent: int) -> DataFrame:
     spark = documents.sparkSession
     batch_rows(spark)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -340,7 +350,8 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 80
         keyed.where("n_shingles > 0 and doc_id is not null").groupBy("set_key").agg(F.min("doc_id").alias("class_id")), "set-classes"
     )
     first = texts.join(classes.select(F.col("class_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    common = spark.sparkContext.broadcast(_common_shingles(first, keyed.count(), size))
+    n_documents = keyed.count()
+    common = spark.sparkContext.broadcast(_common_shingles(first, n_documents, size))
     marked = first.mapInArrow(_signature_rows(size, percent, common), "signature long, doc_id long")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     batch_rows(spark, 10_000)
@@ -377,16 +388,23 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 80
         .withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("signature", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "doc_id", "component", "members")
-        .join(sets.select("doc_id", "outline", "n", "parities"), "doc_id")
-        .withColumn("parities", F.when(F.col("members") >= FAMILY_ROWS, F.col("parities")))
-        .select("signature", "low", "high", "doc_id", "component", "outline", "n", "parities")
-    )
-    across = (
-        blocks.repartition(parts, "signature", "low", "high")
-        .sortWithinPartitions("signature", "low", "high")
-        .mapInArrow(_close_across(percent), "a long, b long")
-        .distinct()
     )
+    blocks = stored(blocks, "members-apart")
+    outlines = sets.select("doc_id", "outline", "n", F.col("parities").alias("whole"))
+    passes = max(1, math.ceil(blocks.count() / max(1, PASS_ROWS * n_documents)))
+    across = spark.createDataFrame([], "a long, b long")
+    for i in range(passes):
+        found_here = (
+            blocks.where(F.pmod(F.xxhash64("signature", "low", "high"), F.lit(passes)) == i)
+            .join(outlines, "doc_id")
+            .withColumn("parities", F.when(F.col("members") >= FAMILY_ROWS, F.col("whole")))
+            .select("signature", "low", "high", "doc_id", "component", "outline", "n", "parities")
+            .repartition(parts, "signature", "low", "high")
+            .sortWithinPartitions("signature", "low", "high")
+            .mapInArrow(_close_across(percent), "a long, b long")
+        )
+        across = across.union(stored(found_here.distinct(), "pairs-apart"))
+    across = across.distinct()
     more = _links(across, sets, percent)
 
     # Rows that repeat an id with another text tie their classes together.
