@@ -7,6 +7,8 @@ which is bounded by users times periods, before any join.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -115,6 +117,34 @@ def user_profiles(page_views: DataFrame, keep_order: bool = False) -> DataFrame:
     return agg.select(*cols, *(["_latest"] if keep_order else []))
 
 
+def churn_signals(page_views: DataFrame, status_changes: DataFrame, as_of: date | None = None) -> DataFrame:
+    """Per user with a page view: days since the latest one, its level, and
+    whether the user's latest status change was a cancellation.
+
+    Both inputs hold each payload once.  ``as_of`` defaults to the latest date
+    in either input; rows of later dates are ignored.
+    """
+    def latest(rows: DataFrame, field: str) -> DataFrame:
+        rows = rows.where(F.col("userId").isNotNull() & F.col("t").isNotNull())
+        if as_of is not None:
+            rows = rows.where(calendar.event_date("t") <= F.lit(as_of))
+        # In a struct, a NULL field of the latest row counts as its value.
+        return rows.groupBy("userId").agg(
+            F.max_by(F.struct(field), latest_order_key())[field].alias(field), F.max("t").alias("t"))
+
+    views, changes = latest(page_views, "level"), latest(status_changes, "auth")
+    if as_of is None:
+        day = views.select("t").union(changes.select("t")).agg(calendar.event_date(F.max("t")).alias("_day"))
+        views = attach_total(views, day)
+    else:
+        views = views.withColumn("_day", F.lit(as_of))
+    return views.join(changes.select("userId", "auth"), "userId", "left").select(
+        "userId",
+        F.datediff("_day", calendar.event_date("t")).alias("days_inactive"),
+        F.col("level").alias("last_level"),
+        F.coalesce(F.col("auth") == "Cancelled", F.lit(False)).alias("cancelled"))
+
+
 def merge_profiles(current: DataFrame, batch: DataFrame) -> DataFrame:
     """Upsert batch profiles (with ``_latest``) into current ones by ``userId``.
 

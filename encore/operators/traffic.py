@@ -62,6 +62,25 @@ def missed_by_hourly_load(messages: DataFrame, load_delay_minutes: int = 150) ->
     )
 
 
+def warehouse_latency(messages: DataFrame, load_delay_minutes: int = 150) -> DataFrame:
+    """Per event hour, minutes from its last message's broker time to its load.
+
+    An hour is loaded once, ``load_delay_minutes`` after it starts.  ``minutes``
+    is NULL where the last message came at or after that run, so that no
+    scheduled run carries it.
+    """
+    hours = with_event_time(messages).where(F.col("t").isNotNull()).groupBy(
+        calendar.hour_start("t").alias("start")).agg(F.max("timestamp").alias("last_message"))
+    left = F.unix_micros("start") + F.lit(load_delay_minutes * 60_000_000) - F.unix_micros("last_message")
+    return hours.select(
+        calendar.event_year("start").alias("year"),
+        calendar.event_month("start").alias("month"),
+        calendar.event_day("start").alias("day"),
+        calendar.event_hour("start").alias("hour"),
+        "last_message",
+        F.when(left > 0, left / F.lit(6e7)).alias("minutes"))
+
+
 def anonymous_traffic_share(page_views: DataFrame) -> DataFrame:
     """Daily page requests and the share made while logged out."""
     return page_views.groupBy(calendar.event_date("t").alias("date")).agg(

@@ -7,6 +7,7 @@ topics it needs; page-view measures share :func:`encore.operators.decode.page_vi
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,6 +106,12 @@ def missed_by_hourly_load(spark: SparkSession, root: str) -> DataFrame:
     return traffic.missed_by_hourly_load(_messages(spark, root))
 
 
+def stream_to_warehouse_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Minutes that the last song play of each event hour waits for its load."""
+    messages = _messages(spark, root)
+    return traffic.warehouse_latency(messages.where(F.col("topic") == schemas.LISTEN))
+
+
 def anonymous_traffic_share(spark: SparkSession, root: str) -> DataFrame:
     """Daily share of logged-out page requests."""
     return traffic.anonymous_traffic_share(_page_views(spark, root))
@@ -224,6 +231,14 @@ def user_profiles(spark: SparkSession, root: str) -> DataFrame:
     return audience.user_profiles(_page_views(spark, root))
 
 
+def user_churn_signals(spark: SparkSession, root: str, as_of: date | None = None) -> DataFrame:
+    """Days since each user's last activity, their last level and cancellation."""
+    messages = _messages(spark, root)
+    changes = decode.enrich_events(decode.unique_payloads(messages, schemas.STATUS_CHANGE), schemas.STATUS_CHANGE,
+                                   keep=("partition", "offset"), with_t=True)
+    return audience.churn_signals(decode.page_views(messages), changes, as_of)
+
+
 def user_level_history(spark: SparkSession, root: str) -> DataFrame:
     """Free and paid intervals per user."""
     return audience.level_history(_page_views(spark, root))
