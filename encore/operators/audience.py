@@ -181,7 +181,7 @@ def level_history(page_views: DataFrame, bucket_seconds: int = 3600) -> DataFram
                                     next=False, running_count=True)
     starts = linked.where(~F.col("has_prev") | (F.col("prev_level") != F.col("level"))).select(
         "userId", "level", "row_index", *LATEST_ORDER)
-    totals = rows.groupBy("userId").agg(F.count(F.lit(1)).alias("_rows"))
+    totals = linked.groupBy("userId").agg(F.count(F.lit(1)).alias("_rows"))
     runs = ordered.with_neighbors(starts, ["userId"], LATEST_ORDER, bucket,
                                   carry=["t", "row_index"], prev=False)
     runs = runs.join(totals, "userId")

@@ -211,7 +211,7 @@ def event_gaps(page_views: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     Gaps of zero, gaps after a song and gaps after a 3xx redirect are skipped.
     The user of a gap is its session's user (smallest non-NULL ``userId``).
     """
-    rows = session_rows(page_views).select("sessionId", "status", *SESSION_ORDER)
+    rows = session_rows(page_views).select("sessionId", "userId", "status", *SESSION_ORDER)
     linked = ordered.with_neighbors(
         rows, keys=["sessionId"], order=SESSION_ORDER,
         bucket=ordered.hour_bucket("t", bucket_seconds), carry=["t"], prev=False)
@@ -221,7 +221,7 @@ def event_gaps(page_views: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
         & ~F.coalesce(F.col("page") == "NextSong", F.lit(False))
         & ~F.coalesce(F.col("status").between(300, 399), F.lit(False))
     ).select("sessionId", gap.alias("gap"))
-    users = session_rows(page_views).groupBy("sessionId").agg(F.min("userId").alias("userId"))
+    users = linked.groupBy("sessionId").agg(F.min("userId").alias("userId"))
     per = kept.join(users, "sessionId").where(F.col("userId").isNotNull())
     return per.groupBy("userId").agg(
         F.count(F.lit(1)).alias("gaps"),
