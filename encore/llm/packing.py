@@ -1,15 +1,18 @@
 """Packing of tokenised documents by lexical retrieval.
 
 Documents are tokenised once.  Stretches that fill a window on their own are
-cut off; what is left of each document goes into a BM25 inverted index over
-its token ids.  The first unused document seeds a window, the index returns
-the unused documents most like it, and they fill the window greedily.  The last
-one is cut where the window ends, and its rest stays available.  Every window
-but the last of a task is therefore full.
+cut off; what is left of each document, its rest, is packed with the rests most
+like it.  Likeness is BM25 between whole texts, over all their token ids.
 
-The index is sharded: one shard holds the documents of one stretch of the
-token table, of bounded size, and is built and used within one task.  Document
-frequencies and the mean length come from all documents.
+Rests are packed in rounds.  Each round draws seeds for half of the windows still
+to fill and ranks all unused rests of the table for each of them.  The seeds go
+to every part of the index, so it doesn't matter where a document is stored.  A
+rest that several seeds want goes to the one it is most like.  The last rest of a
+window is cut where the window ends; what is over, and seeds whose windows don't
+fill, wait for the next round.  Once the unused rests fit in one task, it packs
+them one window after the other.  Every window but the last is therefore full.
+
+The work of a round grows with seeds times rests.
 
 A null text is empty and gives the separator only.  Repeated rows are packed
 once each.
@@ -22,12 +25,13 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.llm.storage import batch_rows, stored
@@ -35,10 +39,16 @@ from encore.sources.tables import read_table
 
 WINDOW_TOKENS = 2048
 SEPARATOR_ID = 1
-#: Tokens of one index shard.
+#: Unused tokens that one task packs on its own.
 SHARD_TOKENS = 3_000_000
-#: The seed's most telling tokens, with which the index is asked.
-QUERY_TOKENS = 24
+#: Rests ranked for each seed at first; more once they fill too few windows.
+NEIGHBOURS = 128
+#: Bytes of the seeds' tokens that are sent to the index at once.
+SEED_BYTES = 32 << 20
+#: Rests and seeds that are compared at once.
+BLOCK_RESTS, BLOCK_SEEDS = 4096, 256
+#: Tokens in more than this share of the documents are compared as a dense matrix.
+DENSE_SHARE = 1 / 32
 K1, B = 1.2, 0.75
 
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -77,21 +87,28 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def tokenize(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """(doc_id, ids): each text's ids and the separator, as 16-bit integers."""
+def tokenize(documents: DataFrame, tokenizer_path: str | None = None, window: int = WINDOW_TOKENS) -> DataFrame:
+    """(row, doc_id, ids): each text's ids and the separator, as 16-bit integers.
+
+    ``row`` tells repeated rows apart.  As many numbers after it are left free as
+    the document fills windows on its own.
+    """
     batch_rows(documents.sparkSession)
     definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_path or default_tokenizer()).read_bytes())
     end = np.array([SEPARATOR_ID], dtype="<u2").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = tokenizer_of(definition.value)
+        row = TaskContext.get().partitionId() << 32
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
                 ids = [tokenizer.encode(t or "") + end for t in part.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+                rows = row + np.cumsum([0] + [1 + len(x) // 2 // window for x in ids])
+                row = int(rows[-1])
+                yield pa.RecordBatch.from_arrays([pa.array(rows[:-1]), part.column(0), pa.array(ids, pa.binary())], ["row", "doc_id", "ids"])
 
-    return documents.selectExpr("cast(doc_id as long) as doc_id", "text").mapInArrow(encode, "doc_id long, ids binary")
+    return documents.selectExpr("cast(doc_id as long) as doc_id", "text").mapInArrow(encode, "row long, doc_id long, ids binary")
 
 
 def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,32 +131,45 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     )
 
 
+def token_weights(ids: np.ndarray, idf: np.ndarray, mean_length: float) -> tuple[np.ndarray, np.ndarray]:
+    """A text's distinct tokens, and what each adds to its BM25 score."""
+    own, times = np.unique(ids, return_counts=True)
+    return own, (idf[own] * times * (K1 + 1) / (times + K1 * (1 - B + B * len(ids) / mean_length))).astype(np.float32)
+
+
 class IndexShard:
-    """BM25 over the rests of documents: postings sorted by token id."""
+    """BM25 over texts: postings sorted by token id."""
 
     def __init__(self, rests: list[np.ndarray], idf: np.ndarray, mean_length: float):
-        units, terms, weights = [], [], []
-        for i, ids in enumerate(rests):
-            own, times = np.unique(ids, return_counts=True)
-            units.append(np.full(len(own), i, dtype=np.int32))
-            terms.append(own)
-            weights.append((idf[own] * times * (K1 + 1) / (times + K1 * (1 - B + B * len(ids) / mean_length))).astype(np.float32))
-        self.count = len(rests)
-        self.own = list(zip(terms, weights, strict=True))
-        terms, units, weights = np.concatenate(terms), np.concatenate(units), np.concatenate(weights)
+        self._index([token_weights(ids, idf, mean_length) for ids in rests])
+
+    @classmethod
+    def of(cls, weighted: list[tuple[np.ndarray, np.ndarray]]) -> IndexShard:
+        """An index of texts given as by ``token_weights``."""
+        shard = cls.__new__(cls)
+        shard._index(weighted)
+        return shard
+
+    def _index(self, weighted: list[tuple[np.ndarray, np.ndarray]]) -> None:
+        self.count, self.own = len(weighted), [terms for terms, _ in weighted]
+        terms, weights = np.concatenate(self.own), np.concatenate([w for _, w in weighted])
+        units = np.repeat(np.arange(self.count, dtype=np.int32), [len(x) for x in self.own])
         order = np.argsort(terms, kind="stable")
         self.units, self.weights = units[order], weights[order]
         self.edges = np.searchsorted(terms[order], np.arange((1 << 16) + 1))
 
     def scores(self, seed: int) -> np.ndarray:
-        """BM25 score of every rest for the seed's most telling tokens."""
-        terms, weights = self.own[seed]
-        if len(terms) > QUERY_TOKENS:
-            terms = terms[np.argpartition(-weights, QUERY_TOKENS)[:QUERY_TOKENS]]
-        slices = [slice(self.edges[t], self.edges[int(t) + 1]) for t in terms]
-        return np.bincount(
-            np.concatenate([self.units[s] for s in slices]), np.concatenate([self.weights[s] for s in slices]), minlength=self.count
-        )
+        """BM25 score of every text for all of the seed's tokens."""
+        return self.scores_of([self.own[seed]])[0]
+
+    def scores_of(self, queries: list[np.ndarray]) -> np.ndarray:
+        """BM25 score of every text for each query's tokens: (queries, texts)."""
+        terms = np.concatenate(queries).astype(np.int64)
+        sizes = self.edges[terms + 1] - self.edges[terms]
+        places = np.arange(sizes.sum()) + np.repeat(self.edges[terms] - np.cumsum(sizes) + sizes, sizes)
+        query = np.repeat(np.repeat(np.arange(len(queries)) * self.count, [len(q) for q in queries]), sizes)
+        found = np.bincount(query + self.units[places], self.weights[places], minlength=len(queries) * self.count)
+        return found.reshape(len(queries), self.count)
 
 
 def _fill(shard: IndexShard, lengths: np.ndarray, window: int) -> Iterator[list[tuple[int, int, int]]]:
@@ -168,65 +198,215 @@ def _fill(shard: IndexShard, lengths: np.ndarray, window: int) -> Iterator[list[
         yield pieces
 
 
-def _pack(frequency: np.ndarray, documents: int, mean_length: float, window: int, with_ids: bool):
-    idf = np.log1p((documents - frequency + 0.5) / (frequency + 0.5))
-    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"] + ["ids"] * with_ids
+def _index_rests(idf: np.ndarray, mean_length: float, window: int):
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for row, ids in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                ids = np.frombuffer(ids.as_buffer(), dtype="<u2")
+                if len(ids) % window:
+                    terms, weights = token_weights(ids, idf, mean_length)
+                    out.append((row, len(ids) // window * window, len(ids) % window, terms.tobytes(), weights.tobytes()))
+            if out:
+                kinds = [pa.int64()] * 3 + [pa.binary()] * 2
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)], ["row", "start", "tokens", "terms", "weights"]
+                )
 
+    return index
+
+
+RESTS_SCHEMA = "row long, start long, tokens long, terms binary, weights binary"
+PIECES_SCHEMA = "row long, start long, length long, sequence_id long, offset long"
+
+
+def _weighted(terms: pa.Array, weights: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    return [
+        (np.frombuffer(t.as_buffer(), dtype="<u2"), np.frombuffer(w.as_buffer(), dtype="<f4")) for t, w in zip(terms, weights, strict=True)
+    ]
+
+
+def nearest_rests(rests: DataFrame, seeds: DataFrame, neighbours: int, dense: np.ndarray) -> DataFrame:
+    """(seed, row, tokens, score): the rests with the highest BM25 scores for each seed.
+
+    All rests are scored with all tokens of each seed.  The seed itself comes
+    first, with an infinite score.  ``dense`` lists the tokens that many documents
+    hold; it changes the speed only.
+    """
+    asked = seeds.select("row", "terms").toArrow()
+    shared = rests.sparkSession.sparkContext.broadcast((asked.column(0).to_numpy(), asked.column(1).to_pylist()))
+    column = np.full(1 << 16, -1)
+    column[dense] = np.arange(len(dense))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seed_rows, queries = shared.value
+        queries = [np.frombuffer(q, dtype="<u2") for q in queries]
+        best = np.full((len(queries), neighbours), -1.0, dtype=np.float32)
+        found = np.zeros((len(queries), neighbours, 2), dtype=np.int64)
+
+        def compare(rows: np.ndarray, tokens: np.ndarray, weighted: list[tuple[np.ndarray, np.ndarray]]) -> None:
+            common = np.zeros((len(dense), len(rows)), dtype=np.float32)
+            rare = []
+            for i, (terms, weights) in enumerate(weighted):
+                at = column[terms]
+                common[at[at >= 0], i] = weights[at >= 0]
+                rare.append((terms[at < 0], weights[at < 0]))
+            shard = IndexShard.of(rare)
+            place = {row: i for i, row in enumerate(rows.tolist())}
+            listed = np.stack((rows, tokens), axis=1)
+            for first in range(0, len(queries), BLOCK_SEEDS):
+                part = slice(first, first + BLOCK_SEEDS)
+                own = [column[q] for q in queries[part]]
+                asks = np.zeros((len(own), len(dense)), dtype=np.float32)
+                for i, at in enumerate(own):
+                    asks[i, at[at >= 0]] = 1
+                scores = asks @ common
+                scores += shard.scores_of([q[at < 0] for q, at in zip(queries[part], own, strict=True)])
+                for i, row in enumerate(seed_rows[part].tolist()):
+                    if row in place:
+                        scores[i, place[row]] = np.inf
+                if len(rows) > neighbours:
+                    top = np.argpartition(scores, -neighbours, axis=1)[:, -neighbours:]
+                else:
+                    top = np.broadcast_to(np.arange(len(rows)), scores.shape)
+                both = np.concatenate((best[part], np.take_along_axis(scores, top, axis=1)), axis=1)
+                kept = np.argpartition(both, -neighbours, axis=1)[:, -neighbours:]
+                best[part] = np.take_along_axis(both, kept, axis=1)
+                found[part] = np.take_along_axis(np.concatenate((found[part], listed[top]), axis=1), kept[:, :, None], axis=1)
+
+        held, count = [], 0
+        for batch in batches:
+            held.append(batch)
+            count += batch.num_rows
+            if count >= BLOCK_RESTS:
+                block, held, count = pa.Table.from_batches(held), [], 0
+                compare(block.column(0).to_numpy(), block.column(1).to_numpy(), _weighted(block.column(2), block.column(3)))
+        if count:
+            block = pa.Table.from_batches(held)
+            compare(block.column(0).to_numpy(), block.column(1).to_numpy(), _weighted(block.column(2), block.column(3)))
+        for first in range(0, len(queries), BLOCK_SEEDS):
+            part = slice(first, first + BLOCK_SEEDS)
+            hit = best[part] >= 0
+            seed = np.broadcast_to(seed_rows[part, None], hit.shape)[hit]
+            columns = [seed, found[part, :, 0][hit], found[part, :, 1][hit], best[part][hit]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["seed", "row", "tokens", "score"])
+
+    # Each task returns its best rests for every seed: few tasks, few rows to merge.
+    few = rests.select("row", "tokens", "terms", "weights").coalesce(rests.sparkSession.sparkContext.defaultParallelism)
+    hits = few.mapInArrow(search, "seed long, row long, tokens long, score float")
+    rank = F.row_number().over(Window.partitionBy("seed").orderBy(F.desc("score"), "row"))
+    return hits.withColumn("rank", rank).where(F.col("rank") <= neighbours).drop("rank")
+
+
+def _ahead() -> Column:
+    """Tokens of the rests that come before this one in its seed's window."""
+    before = Window.partitionBy("seed").orderBy(F.desc("score"), "row").rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum("tokens").over(before), F.lit(0))
+
+
+def _fill_round(hits: DataFrame, window: int) -> DataFrame:
+    """Full windows from the seeds' nearest rests: (row, length, sequence_id, offset)."""
+    # A seed that belongs in the window of an earlier one makes none itself.
+    seeds = hits.where("seed = row").select(F.col("row").alias("other"))
+    wanted = hits.withColumn("ahead", _ahead()).where((F.col("ahead") < window) & (F.col("seed") < F.col("row")))
+    yielding = wanted.join(seeds, F.col("row") == F.col("other"), "left_semi").select(F.col("row").alias("seed")).distinct()
+    claims = hits.join(yielding, "seed", "left_anti")
+    given = claims.groupBy("row").agg(F.max(F.struct("score", "seed", "tokens")).alias("best")).select("row", "best.*")
+    filled = given.withColumn("offset", _ahead()).withColumn("total", F.sum("tokens").over(Window.partitionBy("seed")))
+    return filled.where((F.col("total") >= window) & (F.col("offset") < window)).select(
+        "row", F.least("tokens", F.lit(window) - F.col("offset")).alias("length"), F.col("seed").alias("sequence_id"), "offset"
+    )
+
+
+def _unused(hits: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The hits between rests that no window has."""
+    return hits.join(pieces, "row", "left_anti").join(pieces.select(F.col("row").alias("seed")), "seed", "left_anti")
+
+
+def _pack_last(window: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 32
+        held = [b for b in batches if b.num_rows]
+        if not held:
+            return
+        rests = pa.Table.from_batches(held).sort_by("row")
+        rows, starts, tokens = (rests.column(i).to_numpy() for i in range(3))
         out = []
-        rests: list[tuple[int | None, int, int, np.ndarray]] = []  # doc_id, its tokens, first token left, ids
-
-        def put(doc_id, start, ids, total, at):
-            wide = ids.astype("<u4").tobytes()
-            out.append((doc_id, start, len(ids), zlib.crc32(wide), total, number, at) + ((wide,) if with_ids else ()))
-
-        def drain(last: bool):
-            nonlocal number, rests
-            own, rests = rests, []
-            if not own:
-                return
-            lengths = np.array([len(r[3]) for r in own])
-            for pieces in _fill(IndexShard([r[3] for r in own], idf, mean_length), lengths, window):
-                if not last and sum(size for *_, size in pieces) < window:
-                    # Not full: its pieces wait for the next shard.
-                    rests = [(own[i][0], own[i][1], own[i][2] + a, own[i][3][a : a + size]) for i, a, size in pieces]
-                    return
-                at = 0
-                for i, a, size in pieces:
-                    doc_id, total, start, ids = own[i]
-                    put(doc_id, start + a, ids[a : a + size], total, at)
-                    at += size
-                number += 1
-
-        def rows():
-            batch = pa.RecordBatch.from_arrays(
-                [pa.array(c, pa.binary() if n == "ids" else pa.int64()) for n, c in zip(names, zip(*out, strict=True), strict=True)], names
-            )
+        for pieces in _fill(IndexShard.of(_weighted(rests.column(3), rests.column(4))), tokens, window):
+            at = 0
+            for i, first, size in pieces:
+                out.append((rows[i], starts[i] + first, size, rows[pieces[0][0]], at))
+                at += size
+        names = ["row", "start", "length", "sequence_id", "offset"]
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out, strict=True)], names)
+
+    return pack
+
+
+def place_rests(rests: DataFrame, dense: np.ndarray, window: int) -> DataFrame:
+    """Where each rest goes: (row, start, length, sequence_id, offset) of its pieces."""
+    placed, turn, neighbours = [], 0, NEIGHBOURS
+    while True:
+        count, tokens, size = rests.agg(F.count("*"), F.sum("tokens"), F.sum(F.octet_length("terms"))).first()
+        if not count or tokens <= SHARD_TOKENS:
+            break
+        share = tokens / window / 2 / count
+        passes = max(1, round(size * share / SEED_BYTES))
+        drawn = F.pmod(F.xxhash64("row", F.lit(turn)), F.lit(1 << 40))
+        bounds = [int(share * (1 << 40) * i / passes) for i in range(passes + 1)]
+        hits = None
+        for low, high in pairwise(bounds):
+            part = stored(nearest_rests(rests, rests.where((drawn >= low) & (drawn < high)), neighbours, dense), "neighbours")
+            hits = part if hits is None else hits.unionByName(part)
+        # Seeds whose windows didn't fill ask again for the rests that others left.
+        pieces, gained = None, 0
+        while True:
+            part = stored(_fill_round(hits if pieces is None else _unused(hits, pieces), window), "windows")
+            pieces = part if pieces is None else pieces.unionByName(part)
+            more = part.agg(F.sum("length")).first()[0] or 0
+            gained += more
+            if more < tokens / 50:
+                break
+        placed.append(pieces.join(rests.select("row", "start"), "row").select("row", "start", "length", "sequence_id", "offset"))
+        used = F.coalesce("used", F.lit(0))
+        left = rests.join(pieces.withColumnRenamed("length", "used"), "row", "left").withColumns(
+            {"start": F.col("start") + used, "tokens": F.col("tokens") - used}
+        )
+        rests = stored(left.where("tokens > 0").select("row", "start", "tokens", "terms", "weights"), "rests")
+        if gained < tokens / 20:
+            neighbours *= 2
+        turn += 1
+    last = rests.repartition(1).mapInArrow(_pack_last(window), PIECES_SCHEMA)
+    for pieces in placed:
+        last = last.unionByName(pieces)
+    return last
+
+
+def _cut(window: int, with_ids: bool):
+    """Pieces of each document: the windows it fills, and those of its rest."""
+    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"] + ["ids"] * with_ids
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out = []
+
+        def rows() -> pa.RecordBatch:
+            columns = zip(names, zip(*out, strict=True), strict=True)
+            batch = pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if n == "ids" else pa.int64()) for n, c in columns], names)
             out.clear()
             return batch
 
-        held = 0
         for batch in batches:
-            for doc_id, ids in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = np.frombuffer(ids.as_py(), dtype="<u2")
-                whole = len(ids) // window * window
-                for start in range(0, whole, window):
-                    put(doc_id, start, ids[start : start + window], len(ids), 0)
-                    number += 1
-                if whole < len(ids):
-                    rests.append((doc_id, len(ids), whole, ids[whole:]))
-                    held += len(ids) - whole
-                if held >= SHARD_TOKENS:
-                    drain(last=False)
-                    held = sum(len(r[3]) for r in rests)
-                if len(out) >= (500 if with_ids else 20_000):
-                    yield rows()
-        drain(last=True)
+            for row, doc_id, ids, pieces in zip(*(batch.column(i) for i in range(4)), strict=True):
+                row, doc_id, ids = row.as_py(), doc_id.as_py(), np.frombuffer(ids.as_buffer(), dtype="<u2")
+                whole = [(i * window, window, row + 1 + i, 0) for i in range(len(ids) // window)]
+                for start, length, sequence, offset in whole + [tuple(p.values()) for p in pieces.as_py() or ()]:
+                    wide = ids[start : start + length].astype("<u4").tobytes()
+                    out.append((doc_id, start, length, zlib.crc32(wide), len(ids), sequence, offset) + ((wide,) if with_ids else ()))
+                    if len(out) >= (500 if with_ids else 20_000):
+                        yield rows()
         if out:
             yield rows()
 
-    return pack
+    return cut
 
 
 def pack_documents(documents: DataFrame, tokenizer_path: str | None = None, window: int = WINDOW_TOKENS, with_ids: bool = False) -> DataFrame:
@@ -236,16 +416,20 @@ def pack_documents(documents: DataFrame, tokenizer_path: str | None = None, wind
     length, ids_crc32, doc_tokens, sequence_id, offset (in the sequence), and
     with ``with_ids`` the piece's ids as little-endian 32-bit integers.
     """
-    tokens = stored(tokenize(documents, tokenizer_path), "tokens")
+    tokens = stored(tokenize(documents, tokenizer_path, window), "tokens")
     counted = tokens.select("ids").mapInArrow(_frequencies, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).toPandas()
     totals = dict(zip(counted["token"], counted["n"], strict=True))
     held = counted[counted["token"] >= 0]
     frequency = np.zeros(1 << 16)
     frequency[held["token"].to_numpy()] = held["n"].to_numpy()
     count = int(totals.get(-1, 0))
-    pack = _pack(frequency, count, totals.get(-2, 0) / max(count, 1) or 1.0, window, with_ids)
+    idf = np.log1p((count - frequency + 0.5) / (frequency + 0.5))
+    index = _index_rests(idf, totals.get(-2, 0) / max(count, 1) or 1.0, window)
+    rests = stored(tokens.select("row", "ids").mapInArrow(index, RESTS_SCHEMA), "rests")
+    pieces = place_rests(rests, np.flatnonzero(frequency > count * DENSE_SHARE), window)
+    listed = pieces.groupBy("row").agg(F.collect_list(F.struct("start", "length", "sequence_id", "offset")).alias("pieces"))
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-    return tokens.mapInArrow(pack, schema + ", ids binary" * with_ids)
+    return tokens.join(listed, "row", "left").select("row", "doc_id", "ids", "pieces").mapInArrow(_cut(window, with_ids), schema + ", ids binary" * with_ids)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

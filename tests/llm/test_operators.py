@@ -218,6 +218,44 @@ def test_packing_joins_like_documents():
     assert all(len({i % 4 for i, *_ in w}) == 1 for w in windows)
 
 
+def test_packing_finds_neighbours_in_all_parts_of_the_table(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_TOKENS", 4000)
+    monkeypatch.setattr(packing, "BLOCK_RESTS", 40)
+    rng = random.Random(8)
+    # Twelve subjects with words of their own, dealt out so that like documents lie far apart.
+    subjects = [["".join(rng.choices("abcdefghijklmnop", k=7)) for _ in range(60)] for _ in range(12)]
+    rows = [(i, " ".join(rng.choices(subjects[i % 12], k=rng.randint(20, 60)))) for i in range(600)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartitionByRange(6, "doc_id")
+
+    tokenized = packing.tokenize(documents).localCheckpoint()
+    tokens = {r.row: np.frombuffer(r.ids, "<u2") for r in tokenized.collect()}
+    count, mean = len(tokens), np.mean([len(x) for x in tokens.values()])
+    frequency = np.bincount(np.concatenate([np.unique(x) for x in tokens.values()]), minlength=1 << 16)
+    idf = np.log1p((count - frequency + 0.5) / (frequency + 0.5))
+    rests = tokenized.select("row", "ids").mapInArrow(packing._index_rests(idf, mean, 2048), packing.RESTS_SCHEMA)
+    times = {row: Counter(x.tolist()) for row, x in tokens.items()}
+    found = defaultdict(set)
+    for r in packing.nearest_rests(rests, rests.where("row % 10 = 0"), 11, np.flatnonzero(frequency > 40)).collect():
+        found[r.seed].add(r.row)
+    shares = []
+    for seed, near in found.items():
+        scores = {
+            row: sum(idf[t] * own[t] * 2.2 / (own[t] + 1.2 * (0.25 + 0.75 * own.total() / mean)) for t in times[seed] if t in own)
+            for row, own in times.items()
+            if row != seed
+        }
+        shares.append(len(near & set(sorted(scores, key=scores.get)[-10:])) / 10)
+    assert len(shares) > 50 and np.mean(shares) >= 0.9
+
+    windows = defaultdict(list)
+    for r in packing.pack_documents(documents, window=1000).collect():
+        windows[r.sequence_id].append((r.doc_id % 12, r.length))
+    sizes = sorted(sum(n for _, n in w) for w in windows.values())
+    assert sum(sizes) == sum(len(x) for x in tokens.values()) and set(sizes[1:]) == {1000}
+    same = sum(n for w in windows.values() for subject, n in w if subject == w[0][0])
+    assert same > 0.8 * sum(sizes)
+
+
 def test_shards(documents, texts):
     rows = sharding.assign_shards(sharding.measure(documents), 7).collect()
     shards = defaultdict(list)
