@@ -64,6 +64,14 @@ def validate_events(messages: DataFrame, topic: str) -> DataFrame:
         (F.size("reasons") == 0).alias("valid"), "reasons")
 
 
+def validate_other_topics(messages: DataFrame) -> DataFrame:
+    """One reject per record without a known topic, as ``validate_events`` gives them."""
+    other = messages.where(~F.coalesce(F.col("topic").isin(*schemas.TOPICS), F.lit(False)))
+    reason = F.when(raw_map(F.col("value")).isNull(), F.lit("unparsable")).otherwise(F.lit("unknown_topic"))
+    return other.select("topic", "partition", "offset", "value",
+                        F.lit(False).alias("valid"), F.array(reason).alias("reasons"))
+
+
 def validate_all(messages: DataFrame, topics: Sequence[str] = schemas.TOPICS) -> DataFrame:
     """``validate_events`` over several topics, as one union."""
     out = None

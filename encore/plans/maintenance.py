@@ -40,6 +40,10 @@ def avro_archive_roundtrip(spark: SparkSession, root: str, path: str | None = No
     return avro.read_archive(spark, path)
 
 
+#: Quarantine folder of the records without a known topic.
+OTHER_TOPICS = "other_topics"
+
+
 def _quarantine_topic(messages: DataFrame, topic: str, lake_root: str, quarantine_root: str) -> None:
     checked = quality.validate_events(messages, topic).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -51,19 +55,26 @@ def _quarantine_topic(messages: DataFrame, topic: str, lake_root: str, quarantin
         checked.unpersist()
 
 
+def _quarantine_other_topics(messages: DataFrame, quarantine_root: str) -> None:
+    (quality.validate_other_topics(messages).drop("valid")
+     .write.mode("append").parquet(f"{quarantine_root}/{OTHER_TOPICS}"))
+
+
 def quarantine(spark: SparkSession, messages: DataFrame, lake_root: str, quarantine_root: str) -> DataFrame:
     """Send each topic's valid rows to its lake folder and its rejects, with
     raw value and reasons, to its quarantine folder; return the verdicts.
+    Records without a known topic are rejects in a folder of their own.
 
     Each topic is validated once (kept in memory, spilling to disk, for its
-    two writes); the four topics are independent jobs submitted together so
+    two writes); the topics are independent jobs submitted together so
     that their small writes share the cluster.
     """
-    with ThreadPoolExecutor(max_workers=len(schemas.TOPICS)) as pool:
+    with ThreadPoolExecutor(max_workers=len(schemas.TOPICS) + 1) as pool:
         for f in [pool.submit(_quarantine_topic, messages, t, lake_root, quarantine_root)
-                  for t in schemas.TOPICS]:
+                  for t in schemas.TOPICS] + [pool.submit(_quarantine_other_topics, messages, quarantine_root)]:
             f.result()
-    return quality.validate_all(messages)
+    others = quality.validate_other_topics(messages).drop("value")
+    return quality.validate_all(messages).unionByName(others)
 
 
 def validate_and_quarantine_events(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

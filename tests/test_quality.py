@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from encore import schemas
 from encore.operators import quality
+from encore.plans import maintenance
 from tests.reference_decode import decode, raw_object, reasons
 
 
@@ -49,3 +50,17 @@ def test_field_profile_matches_rules(messages, topic):
     got = {r["field"]: (r["declared"], r["messages"], r["null_values"], r["mistyped"])
            for r in quality.payload_field_profile(messages, topic).collect()}
     assert got == want
+
+
+def test_records_without_a_known_topic_are_quarantined(spark, tmp_path):
+    # Made-up records: one of each odd kind, and a listen that lacks everything but its time.
+    rows = [(None, 0, 1, bytearray(b'{"ts": 1}')), ("no_such_events", 0, 2, bytearray(b'{"ts": 1}')), (None, 0, 3, None),
+            (schemas.LISTEN, 0, 4, bytearray(b'{"ts": 1}'))]
+    records = spark.createDataFrame(rows, "topic string, partition int, offset long, value binary")
+    verdicts = {r["offset"]: (r["valid"], r["reasons"]) for r in
+                maintenance.quarantine(spark, records, f"{tmp_path}/lake", f"{tmp_path}/rejects").collect()}
+    assert sorted(verdicts) == [1, 2, 3, 4]
+    assert verdicts[1] == verdicts[2] == (False, ["unknown_topic"])
+    assert verdicts[3] == (False, ["unparsable"])
+    kept = spark.read.parquet(f"{tmp_path}/rejects/{maintenance.OTHER_TOPICS}").collect()
+    assert {r["offset"]: r["value"] for r in kept} == {offset: value for _, _, offset, value in rows[:3]}
