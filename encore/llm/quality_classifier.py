@@ -7,8 +7,8 @@ of the bad class is kept from falling below zero, which would be overfitting.
 The prior is estimated from the training labels as the share of good ones.
 
 Both samples have a fixed largest size, so the driver fits on bounded data.
-Which documents are taken depends on a hash of their ids only.  All texts are
-scored whole.  A null text is scored as an empty one.  Without any trusted
+Which documents are taken depends on a hash of their ids only, so rows without an
+id are not learned from.  All texts are scored whole.  A null text is scored as an empty one.  Without any trusted
 document every score is 0.5.
 """
 
@@ -94,7 +94,7 @@ def features(documents: DataFrame) -> DataFrame:
 def _sample(documents: DataFrame, count: int) -> np.ndarray:
     """Features of about SAMPLE_DOCUMENTS of ``count`` documents at most."""
     share = min(1.0, SAMPLE_DOCUMENTS / max(count, 1))
-    chosen = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)).select("doc_id", "text")
+    chosen = documents.where(F.col("doc_id").isNotNull() & (F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))).select("doc_id", "text")
     table = features(chosen).select("features").toArrow()
     return table.column(0).combine_chunks().flatten().to_numpy().reshape(-1, FEATURES).astype(np.float64)
 
@@ -103,7 +103,7 @@ def train(documents: DataFrame, labels: DataFrame) -> QualityModel | None:
     """Learn from (doc_id, text) and trusted (doc_id, quality) rows."""
     labels = labels.select("doc_id", "quality").where("doc_id is not null and quality is not null")
     count, good = labels.agg(F.count("*"), F.sum(F.expr("cast(quality = 1 as int)"))).first()
-    total = documents.count()
+    total = documents.where("doc_id is not null").count()
     if not good or not total:
         return None
     trusted = labels.where("quality = 1").select("doc_id").distinct()

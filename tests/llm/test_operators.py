@@ -369,3 +369,8 @@ def test_held_out_quality(tables):
     for found, verdict in ((scored, accepted), (judged, F.col("kept").cast("int"))):
         rated = found.join(labels.where(test & F.col("quality").isNotNull()), "doc_id")
         assert rated.agg(F.avg((verdict == F.col("quality")).cast("int"))).first()[0] > 0.95
+
+
+def test_quality_sample_leaves_out_rows_without_an_id(spark):
+    rows = [(None, f"text {i}") for i in range(50)] + [(i, f"text {i}") for i in range(20)]
+    assert len(quality_classifier._sample(spark.createDataFrame(rows, "doc_id long, text string"), 20)) == 20
