@@ -71,11 +71,26 @@ class ByteTokenizer:
         self.encoding = tiktoken.Encoding("bytes", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
         if self.encoding.max_token_value >= 1 << 16:
             raise ValueError("token ids must fit in 16 bits")
+        self.definition = definition
+
+    def ids(self, text: str, special: bool = True) -> np.ndarray:
+        """Ids of a text; the strings of special tokens count as such, or as plain text."""
+        allowed = "all" if special and any(s in text for s in self.special) else set()
+        try:
+            return self.encoding.encode_to_numpy(text, allowed_special=allowed, disallowed_special=())
+        except ValueError:  # a run of white space too long for its pattern
+            return self._slowly(text, special)
+
+    def _slowly(self, text: str, special: bool) -> np.ndarray:
+        from tokenizers import Tokenizer
+
+        library = Tokenizer.from_str(self.definition.decode())
+        library.encode_special_tokens = not special
+        return np.array(library.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian 16-bit integers; special tokens in the text count as such."""
-        allowed = "all" if any(s in text for s in self.special) else set()
-        return self.encoding.encode_to_numpy(text, allowed_special=allowed, disallowed_special=()).astype("<u2").tobytes()
+        return self.ids(text).astype("<u2").tobytes()
 
 
 @lru_cache(maxsize=2)

@@ -14,6 +14,8 @@ shuffled and the result stays the same.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +31,8 @@ MIN_LETTERS, MIN_COUNT = 7, 2
 #: A form must be this many times as frequent as the word it stands for.
 RATIO = 10
 SYMBOLS = 8
+#: Different runs of letters that one task counts before it passes them on.
+COUNTED_AT_ONCE = 200_000
 FILTER_BITS = 1 << 26
 
 _BASE = 0x9E3779B97F4A7C15
@@ -36,11 +40,29 @@ _BACK = pow(_BASE, -1, 1 << 64)
 _VALUES = mix(np.arange(SYMBOLS, dtype=np.uint64), 11)
 
 
+def _count(min_letters: int):
+    """Runs of letters with their number, added up over many texts at a time."""
+
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        run = re.compile(f"[{LETTERS}]{{{min_letters},}}")
+        found: Counter[str] = Counter()
+        for frame in frames:
+            for text in frame["text"]:
+                found.update(run.findall(text or ""))
+                if len(found) > COUNTED_AT_ONCE:
+                    yield pd.DataFrame(found.items(), columns=["run", "n"])
+                    found.clear()
+        yield pd.DataFrame(found.items(), columns=["run", "n"])
+
+    return count
+
+
 def count_words(documents: DataFrame, min_letters: int = MIN_LETTERS, min_count: int = MIN_COUNT) -> DataFrame:
     """(word, n): runs of letters of all whole texts, with A-Z in lower case."""
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    runs = F.regexp_extract_all(F.translate("text", upper, upper.lower()), F.lit(f"[{LETTERS}]{{{min_letters},}}"), F.lit(0))
-    return documents.select(F.explode(runs).alias("word")).groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= min_count)
+    runs = documents.select("text").mapInPandas(_count(min_letters), "run string, n long")
+    words = runs.groupBy(F.translate("run", upper, upper.lower()).alias("word")).agg(F.sum("n").alias("n"))
+    return words.where(F.col("n") >= min_count)
 
 
 class Reduced:
@@ -113,10 +135,9 @@ def _present(words: DataFrame) -> np.ndarray:
 def near_words(words: DataFrame) -> DataFrame:
     """(word, other, other_n) for words that differ by exactly one edit, both ways round.
 
-    ``words`` holds distinct words with their number ``n``.  An edit inserts,
-    deletes or replaces one letter.
+    ``words`` holds distinct words with their number ``n`` and ``reduced`` hash.  An
+    edit inserts, deletes or replaces one letter.
     """
-    words = stored(words.select("word", "n").mapInPandas(_reduce, "word string, n long, reduced long"), "words")
     reached = words.select("word").mapInPandas(_reach(_present(words)), "word string, reduced long")
     others = words.select(F.col("word").alias("other"), F.col("n").alias("other_n"), "reduced")
     return reached.join(others, "reduced").where(F.levenshtein("word", "other", 1) == 1).select("word", "other", "other_n")
@@ -142,7 +163,7 @@ def spelling_variants(documents: DataFrame, ratio: int = RATIO) -> DataFrame:
     if it has none).  Null and empty texts hold no words, repeated documents count
     each time, and columns other than ``text`` are ignored.
     """
-    words = stored(count_words(documents), "word-counts")
+    words = stored(count_words(documents).mapInPandas(_reduce, "word string, n long, reduced long"), "words")
     best = F.min(F.struct((-F.col("other_n")).alias("minus"), "other")).alias("best")
     near = words.join(near_words(words).groupBy("word").agg(F.count("*").alias("n_near"), best), "word", "left")
     stands = -F.col("best.minus") >= ratio * F.col("n")
