@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from encore import schemas
 from encore.functions import calendar
 from encore.operators import decode, lake
+from encore.operators.shared_lake import SharedLake
 from encore.sources import tables
 
 HOUR = schemas.WAREHOUSE_PARTITIONS
@@ -89,6 +90,25 @@ def load_hour(spark: SparkSession, lake_path: str, fact_path: str, logical_time,
     return read_fact(spark, fact_path).where(hour_predicate(target))
 
 
+def load_changed_hours(shared: SharedLake, fact_path: str) -> int:
+    """Load every hour that changed in the lake since the last call, replacing it in
+    the fact table; return the number of hours.
+
+    The lake's manifest remembers how far ``fact_path`` was loaded.  A late message
+    makes only its own hour load again, and without new rows nothing is written.  Rows
+    without hour labels stay in the lake.  A load that is interrupted is repeated.
+    """
+    manifest = shared.manifest()
+    hours = {h: n for h, n in shared.changed_hours(fact_path, manifest).items() if None not in h}
+    if any(hours.values()):
+        write_fact(decode.warehouse_projection(shared.read(hours, manifest)), fact_path, "replace")
+    emptied = [dict(zip(HOUR, (y, calendar.MONTH_NAMES.index(m) + 1, d, h), strict=True)) for (y, m, d, h), n in hours.items() if not n]
+    lake.empty_partitions(shared.spark, fact_path, schemas.WAREHOUSE_SCHEMA, emptied, partitions=HOUR)
+    if hours:
+        shared.note_loaded(fact_path, manifest.version)
+    return len(hours)
+
+
 def hour_counts(rows: DataFrame, name: str) -> DataFrame:
     """Rows per event hour label; rows with a NULL label are ignored."""
     keyed = rows.select(*[F.col(c).cast("long").alias(c) for c in HOUR])

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore import schemas
+from encore.sources import tables
 
 
 def read_topic(
@@ -50,8 +51,13 @@ def read_topic(
     return df.where(F.col("topic") == topic) if topic else df
 
 
-def table_source(root: str, name: str = "topic_messages") -> dict:
-    """Source options for broker records archived as ``<root>/<name>.parquet``."""
+def table_source(spark: SparkSession, root: str, name: str = "topic_messages") -> dict:
+    """Source options for broker records archived as ``<root>/<name>.parquet``, be
+    it a folder of part files or a single file."""
+    table = spark._jvm.org.apache.hadoop.fs.Path(tables.table_path(root, name))
+    if table.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(table).isDirectory():
+        return {"path": tables.table_path(root, name)}
+    # A file stream reads folders only.
     return {"path": root.rstrip("/"), "glob": f"{name}.parquet"}
 
 

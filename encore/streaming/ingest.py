@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from encore import schemas
 from encore.operators import decode
+from encore.operators.shared_lake import SharedLake
 from encore.session import use_utc
 from encore.sources import topics
 
@@ -58,6 +59,35 @@ def start_ingest(
     return writer.start()
 
 
+def start_shared_ingest(
+    spark: SparkSession,
+    source: dict,
+    topic: str,
+    lake: SharedLake,
+    checkpoint: str,
+    trigger: str = "300 seconds",
+    available_now: bool = False,
+    starting_offsets: str = "latest",
+    max_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Start the ingest of ``topic`` into a lake that is maintained meanwhile.
+
+    Works like ``start_ingest``.  The lake's manifest, not a sink log, tells which
+    files count, so they may be merged, repaired and dropped while this runs.
+    """
+    use_utc(spark)
+    stream = topics.read_topic(spark, source, topic, starting_offsets, max_per_trigger)
+
+    def write(batch: DataFrame, number: int) -> None:
+        # The id belongs to the checkpoint, so a restart keeps it and a new checkpoint has another.
+        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        lake.append(lake_rows(batch, topic), (f"{topic}-{query}", number))
+
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
+    return writer.start()
+
+
 def start_all(
     spark: SparkSession,
     source: dict,

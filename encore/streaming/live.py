@@ -113,15 +113,11 @@ ARCHIVE_LATENESS = "3650 days"
 WHOLE_CALENDAR = "3652059 days"
 
 
-def _source(root: str) -> dict:
-    return topics.table_source(root)
-
-
 def ingest_listen_stream(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """Stream-ingest the listen topic into a lake folder and read the lake back."""
     use_utc(spark)
     lake = lake or scratch_dir(spark, "lake-listen")
-    q = ingest.start_ingest(spark, _source(root), schemas.LISTEN, f"{lake}/data", f"{lake}/_checkpoint",
+    q = ingest.start_ingest(spark, topics.table_source(spark, root), schemas.LISTEN, f"{lake}/data", f"{lake}/_checkpoint",
                             available_now=True)
     ingest.drain([q])
     return tables.read_lake(spark, f"{lake}/data", schemas.decoded_schema(schemas.LISTEN))
@@ -132,7 +128,7 @@ def ingest_all_topics(spark: SparkSession, root: str, out: str | None = None) ->
     the rows of every partition folder per topic."""
     use_utc(spark)
     out = out or scratch_dir(spark, "lake-all")
-    started = ingest.start_all(spark, _source(root), out, available_now=True)
+    started = ingest.start_all(spark, topics.table_source(spark, root), out, available_now=True)
     ingest.drain(started.values())
     parts = None
     for t in schemas.TOPICS:
@@ -147,7 +143,7 @@ def live_hourly_plays(spark: SparkSession, root: str, lateness: str = "20 minute
     """Run the hourly play counts as a stream and return each window's final value."""
     use_utc(spark)
     base = scratch_dir(spark, "live-hourly")
-    stream = topics.read_topic(spark, _source(root))
+    stream = topics.read_topic(spark, topics.table_source(spark, root))
     run_update_query(hourly_plays(stream, lateness), f"{base}/out", f"{base}/_checkpoint")
     return latest_versions(spark, f"{base}/out", ["window_start"],
                            "window_start timestamp, window_end timestamp, plays long, seconds double")
@@ -157,7 +153,7 @@ def live_active_users(spark: SparkSession, root: str) -> DataFrame:
     """Distinct active users and events per 15-minute window, from a stream."""
     use_utc(spark)
     base = scratch_dir(spark, "live-users")
-    stream = topics.read_topic(spark, _source(root))
+    stream = topics.read_topic(spark, topics.table_source(spark, root))
     run_update_query(active_user_counters(stream, lateness=WHOLE_CALENDAR), f"{base}/out", f"{base}/_checkpoint")
     latest = latest_versions(spark, f"{base}/out", ["window_start", "userId"],
                              "window_start timestamp, userId int, events long")
@@ -169,7 +165,7 @@ def live_error_rate(spark: SparkSession, root: str) -> DataFrame:
     """Requests, errors and error rate per 5-minute window, from a stream."""
     use_utc(spark)
     base = scratch_dir(spark, "live-errors")
-    stream = topics.read_topic(spark, _source(root))
+    stream = topics.read_topic(spark, topics.table_source(spark, root))
     run_update_query(error_rate(stream, lateness=WHOLE_CALENDAR), f"{base}/out", f"{base}/_checkpoint")
     latest = latest_versions(spark, f"{base}/out", ["window_start"],
                              "window_start timestamp, requests long, errors long")
@@ -193,7 +189,7 @@ def stream_dedupe_messages(spark: SparkSession, root: str, horizon_seconds: int
     """Drop resent copies from the record stream and read back the kept records."""
     use_utc(spark)
     base = scratch_dir(spark, "dedupe")
-    stream = topics.read_topic(spark, _source(root)).select(*resent.OUT_COLUMNS)
+    stream = topics.read_topic(spark, topics.table_source(spark, root)).select(*resent.OUT_COLUMNS)
     q = (stream.writeStream.foreachBatch(resent.batch_step(f"{base}/state", f"{base}/data", horizon_seconds))
          .option("checkpointLocation", f"{base}/_checkpoint").trigger(availableNow=True).start())
     ingest.drain([q])

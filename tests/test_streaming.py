@@ -62,7 +62,7 @@ def test_event_files_batch_and_stream(spark, messages):
 
 def test_live_hourly_plays_equals_batch(spark, messages, sf0001):
     base = scratch_dir(spark, "t-hourly")
-    stream = live.topics.read_topic(spark, live.topics.table_source(sf0001))
+    stream = live.topics.read_topic(spark, live.topics.table_source(spark, sf0001))
     live.run_update_query(live.hourly_plays(stream, "3650 days"), f"{base}/out", f"{base}/ck")
     got = live.latest_versions(spark, f"{base}/out", ["window_start"],
                                "window_start timestamp, window_end timestamp, plays long, seconds double")
