@@ -84,12 +84,21 @@ def empty_partitions(spark: SparkSession, path: str, schema: T.StructType,
     Each spec becomes ``INSERT OVERWRITE TABLE t PARTITION (spec) SELECT``
     over no rows, on a temporary external table over ``path``: Spark clears the
     matching partition folders as part of the overwrite and writes nothing.
-    The temporary table is dropped afterwards; the data folder stays.
+    The temporary table is dropped afterwards; the data folder stays.  A spec with
+    NULL labels, which SQL can't name, must be complete.
     """
     specs = list(specs)
     if not specs:
         return 0
     require_batch_lake(spark, path)
+    unlabelled = [s for s in specs if None in s.values()]
+    specs = [s for s in specs if None not in s.values()]
+    for spec in unlabelled:
+        labels = (f"{p}={'__HIVE_DEFAULT_PARTITION__' if spec[p] is None else spec[p]}" for p in partitions)
+        nothing = spark.createDataFrame([], schema).drop(*partitions)
+        nothing.write.mode("overwrite").parquet("/".join([path, *labels]))
+    if not specs:
+        return len(unlabelled)
     # Only a static overwrite clears partitions that get no rows.
     setting = "spark.sql.sources.partitionOverwriteMode"
     mode = spark.conf.get(setting)
@@ -113,7 +122,7 @@ def empty_partitions(spark: SparkSession, path: str, schema: T.StructType,
         spark.conf.set(setting, mode)
         spark.sql(f"DROP TABLE IF EXISTS {name}")
         spark.catalog.dropTempView(view)
-    return len(specs)
+    return len(specs) + len(unlabelled)
 
 
 def compact(spark: SparkSession, path: str, target_file_mb: int = 128,
@@ -193,6 +202,7 @@ def rebuild_hours(spark: SparkSession, rows: DataFrame, path: str, hours: Sequen
     untouched, and a rerun gives the same lake.  Returns the rebuilt
     partitions read back.
     """
+    require_batch_lake(spark, path)
     schema = schema or schemas.LAKE_LISTEN_SCHEMA
     wanted = spark.createDataFrame([tuple(h) for h in hours], schemas.PARTITION_SCHEMA)
     # The label list is a parameter of the job, so its size is bounded.

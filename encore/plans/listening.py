@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.functions import calendar
-from encore.operators import listening
+from encore.operators import catalogue, listening, recommend
 from encore.session import use_utc
 from encore.sources import tables
 
@@ -92,6 +92,16 @@ def similar_songs(spark: SparkSession, root: str, k: int = 10, min_shared: int =
     return listening.similar_songs(tables.lake_listens(spark, root), k=k, min_shared=min_shared)
 
 
+def recommend_songs(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """For each listener, the ``k`` songs most similar to those they played."""
+    return recommend.recommend_songs(tables.lake_listens(spark, root), similar_songs(spark, root), k)
+
+
+def song_catalogue(spark: SparkSession, root: str) -> DataFrame:
+    """Every spelling of an artist and song with its catalogue entry."""
+    return catalogue.song_catalogue(tables.lake_listens(spark, root))
+
+
 def device_mix(spark: SparkSession, root: str) -> DataFrame:
     """Daily plays, listeners and seconds per browser and operating system."""
     use_utc(spark)

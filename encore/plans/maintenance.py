@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore import schemas
-from encore.operators import decode, encode, lake, quality, warehouse
-from encore.session import scratch_dir, use_utc
+from encore.operators import decode, encode, lake, quality, recovery, warehouse
+from encore.operators.shared_lake import SharedLake
+from encore.session import cut_lineage, scratch_dir, use_utc
 from encore.sources import avro, tables
 
 
@@ -84,6 +85,19 @@ def validate_and_quarantine_events(spark: SparkSession, root: str, out: str | No
     return quarantine(spark, tables.topic_messages(spark, root), f"{out}/lake", f"{out}/quarantine")
 
 
+def recover_lost_plays(spark: SparkSession, root: str, lake_path: str | None = None) -> DataFrame:
+    """Add plays that only page views tell of to the lake; return those added.
+
+    Without ``lake_path`` the listen messages are first put in a new lake.
+    """
+    use_utc(spark)
+    messages = tables.topic_messages(spark, root)
+    shared = SharedLake(spark, lake_path or scratch_dir(spark, "recovered"))
+    if lake_path is None:
+        shared.append(decode.enrich_events(messages.where(F.col("topic") == schemas.LISTEN), schemas.LISTEN))
+    return shared.append_missing(cut_lineage(recovery.lost_plays(messages)), ["sessionId", "timestamp"])
+
+
 def partition_consistency(spark: SparkSession, root: str) -> DataFrame:
     """Per lake partition: rows, rows filed under the wrong hour, rows without a time."""
     use_utc(spark)
