@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore import schemas
-from encore.operators import audience, decode, quality, sessions, traffic
+from encore.operators import audience, decode, paths, quality, sessions, traffic, unusual
 from encore.session import use_utc
 from encore.sources import tables
 
@@ -166,6 +166,17 @@ def day_type_traffic(spark: SparkSession, root: str,
     return sessions.day_type_traffic(sessions.session_summary(_page_view_copies(spark, root)), list(holidays))
 
 
+def unusual_traffic_hours(spark: SparkSession, root: str, holidays: Sequence[str] = DEFAULT_HOLIDAYS,
+                          threshold: float = 3.5) -> DataFrame:
+    """Every hour of page requests, with those marked that are far from usual."""
+    return unusual.unusual_hours(_page_views(spark, root), list(holidays), threshold)
+
+
+def common_session_paths(spark: SparkSession, root: str, min_share: float = 0.1) -> DataFrame:
+    """Paths through the site that at least ``min_share`` of all sessions contain."""
+    return paths.common_paths(_page_views(spark, root), min_share)
+
+
 def concurrent_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Sessions open per clock hour."""
     return sessions.concurrent_sessions(sessions.session_summary(_page_view_copies(spark, root)))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.functions import calendar
-from encore.operators import catalogue, listening, recommend
-from encore.session import use_utc
+from encore.operators import catalogue, hourly_summary, listening, recommend
+from encore.session import scratch_dir, use_utc
 from encore.sources import tables
 
 
@@ -102,6 +102,18 @@ def song_catalogue(spark: SparkSession, root: str) -> DataFrame:
     return catalogue.song_catalogue(tables.lake_listens(spark, root))
 
 
+def listening_by_range(spark: SparkSession, root: str, ranges: DataFrame | None = None, path: str | None = None) -> DataFrame:
+    """Headline numbers of time ranges, from stored hourly summaries of the warehouse.
+
+    By default the 1, 7 and 30 days that end with each date.
+    """
+    use_utc(spark)
+    path = path or scratch_dir(spark, "hourly-summaries")
+    hourly_summary.store_summaries(hourly_summary.summarise_hours(tables.warehouse_listens(spark, root)), path)
+    summaries = hourly_summary.read_summaries(spark, path)
+    return hourly_summary.totals_of_ranges(summaries, hourly_summary.last_days(summaries) if ranges is None else ranges)
+
+
 def device_mix(spark: SparkSession, root: str) -> DataFrame:
     """Daily plays, listeners and seconds per browser and operating system."""
     use_utc(spark)
