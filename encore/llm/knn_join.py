@@ -11,7 +11,8 @@ size, and solved there.  The k best of each block are merged.
 Components are floor(256 * x), so products are exact integers.  Vectors that
 are null, or hold a null or a non-finite component, take no part.  Vectors are
 compared with those of equal length only.  Ties go to the smaller id.  Repeated
-ids are separate candidates; a query is never matched with its own id.
+ids are separate candidates; a query is never matched with its own id.  A query that
+is repeated gets one list, and one list for each vector if its id has several.
 """
 
 from __future__ import annotations
@@ -80,14 +81,14 @@ def _needed_pairs(queries: pd.DataFrame, cells: pd.DataFrame, pivots: np.ndarray
 
 def _solve(k: int):
     def solve(key, queries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype("int64")
+        empty = pd.DataFrame({"query_id": [], "query": [], "vec_id": [], "score": []}).astype("int64")
         if not len(queries) or not len(candidates):
             return empty
         candidates = candidates.sort_values("vec_id", kind="stable")
         ids = candidates["vec_id"].to_numpy()
         data = np.stack(candidates["vector"].to_numpy()).astype(np.float64)
         out = []
-        for query_id, vector in zip(queries["query_id"], queries["vector"], strict=True):
+        for query_id, query, vector in zip(queries["query_id"], queries["query"], queries["vector"], strict=True):
             scores = data @ np.asarray(vector, dtype=np.float64)
             scores[ids == query_id] = -np.inf
             if len(scores) > k:
@@ -97,7 +98,7 @@ def _solve(k: int):
                 at = np.arange(len(scores))
             at = at[np.argsort(-scores[at], kind="stable")][:k]
             at = at[np.isfinite(scores[at])]
-            out.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[at], "score": scores[at].astype(np.int64)}))
+            out.append(pd.DataFrame({"query_id": query_id, "query": query, "vec_id": ids[at], "score": scores[at].astype(np.int64)}))
         return pd.concat(out, ignore_index=True) if out else empty
 
     return solve
@@ -109,16 +110,16 @@ def nearest_by_product(queries: DataFrame, candidates: DataFrame, k: int = 5) ->
     Both inputs are (vec_id, embedding).  Returns query_id, rank (from 1),
     vec_id and score.  A query without any candidate has no rows.
     """
-    candidates, queries = usable_vectors(candidates), usable_vectors(queries)
+    candidates, queries = usable_vectors(candidates), usable_vectors(queries).distinct()
     results = None
     for (width,) in sorted(candidates.select(F.size("vector")).distinct().collect()):
         found = _nearest_of_width(*(x.where(F.size("vector") == width) for x in (queries, candidates)), k)
         results = found if results is None else results.unionByName(found)
     if results is None:
-        results = queries.sparkSession.createDataFrame([], "query_id long, vec_id long, score long")
+        results = queries.sparkSession.createDataFrame([], "query_id long, query long, vec_id long, score long")
     # The structs sort by score, then by smaller id; each block gave k at most.
     best = F.slice(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("minus"), "vec_id"))), 1, k)
-    merged = results.groupBy("query_id").agg(best.alias("best"))
+    merged = results.groupBy("query_id", "query").agg(best.alias("best"))
     ranked = merged.select("query_id", F.posexplode("best").alias("at", "match"))
     return ranked.select("query_id", (F.col("at") + 1).cast("int").alias("rank"), "match.vec_id", (-F.col("match.minus")).alias("score"))
 
@@ -142,7 +143,7 @@ def _nearest_of_width(queries: DataFrame, candidates: DataFrame, k: int) -> Data
         asked.join(F.broadcast(wanted_by_group), F.col("cell") == F.col("g"))
         .withColumn("g_block", F.pmod(F.xxhash64("vec_id"), "g_blocks").cast("int"))
         .withColumn("c_block", F.explode(F.sequence(F.lit(0), F.col("c_blocks") - 1)))
-        .select("g", "c", "g_block", "c_block", F.col("vec_id").alias("query_id"), "vector")
+        .select("g", "c", "g_block", "c_block", F.col("vec_id").alias("query_id"), F.xxhash64("vector").alias("query"), "vector")
     )
     right = (
         placed.join(F.broadcast(wanted_by_cell), F.col("cell") == F.col("c"))
@@ -151,7 +152,7 @@ def _nearest_of_width(queries: DataFrame, candidates: DataFrame, k: int) -> Data
         .select("g", "c", "g_block", "c_block", "vec_id", "vector")
     )
     keys = ["g", "c", "g_block", "c_block"]
-    return left.groupBy(keys).cogroup(right.groupBy(keys)).applyInPandas(_solve(k), "query_id long, vec_id long, score long")
+    return left.groupBy(keys).cogroup(right.groupBy(keys)).applyInPandas(_solve(k), "query_id long, query long, vec_id long, score long")
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
