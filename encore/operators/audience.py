@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from encore.functions import calendar
 from encore.operators import ordered
 from encore.operators.totals import attach_total
+from encore.session import cut_lineage
 
 PROFILE_FIELDS = ["firstName", "lastName", "gender", "city", "state", "userAgent", "level"]
 LATEST_ORDER = ["t", "itemInSession", "partition", "offset"]
@@ -49,8 +50,9 @@ def user_growth(page_views: DataFrame, period: str = "month") -> DataFrame:
     Lost users are the previous period's users missing from this one: an
     anti-join of the distinct ``(user, period)`` pairs shifted by one period.
     """
-    active = (page_views.where(F.col("userId").isNotNull())
-              .select("userId", period_start(F.col("t"), period).alias("p")).distinct())
+    # Six branches read these few rows; the page views are decoded once.
+    active = cut_lineage(page_views.where(F.col("userId").isNotNull())
+                         .select("userId", period_start(F.col("t"), period).alias("p")).distinct())
     firsts = active.groupBy("userId").agg(F.min("p").alias("p"))
     shifted = active.select("userId", _next_period(F.col("p"), period).alias("p"))
     lost = shifted.join(active, ["userId", "p"], "left_anti")
@@ -76,8 +78,8 @@ def user_growth(page_views: DataFrame, period: str = "month") -> DataFrame:
 def weekly_retention(page_views: DataFrame) -> DataFrame:
     """Per cohort week and week number n: cohort size, users active n weeks
     later, and their share.  Weeks start on Monday (UTC)."""
-    weeks = (page_views.where(F.col("userId").isNotNull())
-             .select("userId", period_start(F.col("t"), "week").alias("w")).distinct())
+    weeks = cut_lineage(page_views.where(F.col("userId").isNotNull())
+                        .select("userId", period_start(F.col("t"), "week").alias("w")).distinct())
     cohort = weeks.groupBy("userId").agg(F.min("w").alias("cohort_week"))
     sizes = cohort.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_users"))
     activity = (weeks.join(cohort, "userId")

@@ -126,6 +126,16 @@ def payload_field_profile(messages: DataFrame, topic: str) -> DataFrame:
     return declared.unionByName(undeclared)
 
 
+def other_topics_profile(messages: DataFrame) -> DataFrame:
+    """``payload_field_profile`` of the topics without a schema, whose keys are all
+    undeclared."""
+    other = messages.where(~F.col("topic").isin(*schemas.TOPICS)).select("topic", raw_map(F.col("value")).alias("m"))
+    keys = other.select("topic", "m", F.explode(F.array_distinct(F.map_keys("m"))).alias("field"))
+    return keys.groupBy("topic", "field").agg(
+        F.lit(False).alias("declared"), F.count("*").alias("messages"),
+        F.count_if(F.col("m")[F.col("field")].isNull()).alias("null_values"), F.lit(None).cast("long").alias("mistyped"))
+
+
 def mask_user_details(df: DataFrame, hidden_statuses: Sequence[str] = ("Cancelled", "Logged Out")) -> DataFrame:
     """NULL the personal fields of rows whose ``auth`` is one of
     ``hidden_statuses`` (exact text); other rows and fields are unchanged."""

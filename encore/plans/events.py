@@ -79,10 +79,9 @@ def validate_events(spark: SparkSession, root: str) -> DataFrame:
 def payload_field_profile(spark: SparkSession, root: str) -> DataFrame:
     """Key profile of the payloads of each topic."""
     messages = _messages(spark, root)
-    out = None
+    out = quality.other_topics_profile(messages)
     for topic in schemas.TOPICS:
-        part = quality.payload_field_profile(messages, topic)
-        out = part if out is None else out.unionByName(part)
+        out = out.unionByName(quality.payload_field_profile(messages, topic))
     return out
 
 

@@ -45,20 +45,25 @@ def avro_archive_roundtrip(spark: SparkSession, root: str, path: str | None = No
 OTHER_TOPICS = "other_topics"
 
 
-def _quarantine_topic(messages: DataFrame, topic: str, lake_root: str, quarantine_root: str) -> None:
+VERDICT = ["topic", "partition", "offset", "valid", "reasons"]
+
+
+def _quarantine_topic(messages: DataFrame, topic: str, lake_root: str, quarantine_root: str, verdicts: str) -> None:
     checked = quality.validate_events(messages, topic).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         valid = checked.where(F.col("valid")).select("value")
         lake.write_lake(decode.enrich_events(valid, topic), f"{lake_root}/{topic}")
         (checked.where(~F.col("valid")).select("topic", "partition", "offset", "value", "reasons")
          .write.mode("append").parquet(f"{quarantine_root}/{topic}"))
+        checked.select(*VERDICT).write.parquet(f"{verdicts}/{topic}")
     finally:
         checked.unpersist()
 
 
-def _quarantine_other_topics(messages: DataFrame, quarantine_root: str) -> None:
-    (quality.validate_other_topics(messages).drop("valid")
-     .write.mode("append").parquet(f"{quarantine_root}/{OTHER_TOPICS}"))
+def _quarantine_other_topics(messages: DataFrame, quarantine_root: str, verdicts: str) -> None:
+    checked = quality.validate_other_topics(messages)
+    checked.drop("valid").write.mode("append").parquet(f"{quarantine_root}/{OTHER_TOPICS}")
+    checked.select(*VERDICT).write.parquet(f"{verdicts}/{OTHER_TOPICS}")
 
 
 def quarantine(spark: SparkSession, messages: DataFrame, lake_root: str, quarantine_root: str) -> DataFrame:
@@ -67,15 +72,16 @@ def quarantine(spark: SparkSession, messages: DataFrame, lake_root: str, quarant
     Records without a known topic are rejects in a folder of their own.
 
     Each topic is validated once (kept in memory, spilling to disk, for its
-    two writes); the topics are independent jobs submitted together so
+    writes, of which the verdicts are one); the topics are independent jobs submitted together so
     that their small writes share the cluster.
     """
+    verdicts = scratch_dir(spark, "verdicts")
     with ThreadPoolExecutor(max_workers=len(schemas.TOPICS) + 1) as pool:
-        for f in [pool.submit(_quarantine_topic, messages, t, lake_root, quarantine_root)
-                  for t in schemas.TOPICS] + [pool.submit(_quarantine_other_topics, messages, quarantine_root)]:
+        for f in [pool.submit(_quarantine_topic, messages, t, lake_root, quarantine_root, verdicts)
+                  for t in schemas.TOPICS] + [pool.submit(_quarantine_other_topics, messages, quarantine_root, verdicts)]:
             f.result()
-    others = quality.validate_other_topics(messages).drop("value")
-    return quality.validate_all(messages).unionByName(others)
+    schema = "topic string, partition int, offset long, valid boolean, reasons array<string>"
+    return spark.read.schema(schema).parquet(*[f"{verdicts}/{t}" for t in (*schemas.TOPICS, OTHER_TOPICS)])
 
 
 def validate_and_quarantine_events(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

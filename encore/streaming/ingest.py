@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from encore import schemas
@@ -37,17 +38,25 @@ def start_ingest(
     starting_offsets: str = "latest",
     max_per_trigger: int | None = None,
     query_name: str | None = None,
+    files_per_hour: int | None = None,
 ) -> StreamingQuery:
     """Start the ingest of ``topic`` into ``lake``.
 
     ``trigger`` is the micro-batch interval; ``available_now`` instead drains
     what is available and stops (backfills, tests).  Starting offsets apply
     only to a query without a checkpoint.
+
+    A micro-batch of recent messages spans few hours, and each task writes a file to
+    each of them.  A backfill spans very many; with ``files_per_hour`` its rows are
+    shuffled first, so that each hour gets that many files at most.
     """
     use_utc(spark)
     stream = topics.read_topic(spark, source, topic, starting_offsets, max_per_trigger)
+    rows = lake_rows(stream, topic)
+    if files_per_hour:
+        rows = rows.repartition(*schemas.PARTITION_COLUMNS, F.pmod(F.xxhash64("ts", "sessionId"), F.lit(files_per_hour)))
     writer = (
-        lake_rows(stream, topic).writeStream.format("parquet")
+        rows.writeStream.format("parquet")
         .partitionBy(*schemas.PARTITION_COLUMNS)
         .option("path", lake)
         .option("checkpointLocation", checkpoint)

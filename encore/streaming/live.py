@@ -118,7 +118,7 @@ def ingest_listen_stream(spark: SparkSession, root: str, lake: str | None = None
     use_utc(spark)
     lake = lake or scratch_dir(spark, "lake-listen")
     q = ingest.start_ingest(spark, topics.table_source(spark, root), schemas.LISTEN, f"{lake}/data", f"{lake}/_checkpoint",
-                            available_now=True)
+                            available_now=True, files_per_hour=1)
     ingest.drain([q])
     return tables.read_lake(spark, f"{lake}/data", schemas.decoded_schema(schemas.LISTEN))
 
@@ -128,7 +128,7 @@ def ingest_all_topics(spark: SparkSession, root: str, out: str | None = None) ->
     the rows of every partition folder per topic."""
     use_utc(spark)
     out = out or scratch_dir(spark, "lake-all")
-    started = ingest.start_all(spark, topics.table_source(spark, root), out, available_now=True)
+    started = ingest.start_all(spark, topics.table_source(spark, root), out, available_now=True, files_per_hour=1)
     ingest.drain(started.values())
     parts = None
     for t in schemas.TOPICS:
