@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore import schemas
-from encore.operators import audience, cancellations, decode, paths, quality, sessions, traffic, unusual
+from encore.operators import audience, cancellations, decode, history, paths, quality, sessions, traffic, unusual
 from encore.session import use_utc
 from encore.sources import tables
 
@@ -249,6 +249,11 @@ def user_churn_signals(spark: SparkSession, root: str, as_of: date | None = None
     return audience.churn_signals(decode.page_views(messages), changes, as_of)
 
 
+def activity_history(spark: SparkSession, root: str) -> DataFrame:
+    """The actions of all topics, each once."""
+    return history.activity_history(_messages(spark, root))
+
+
 def predict_cancellations(spark: SparkSession, root: str, weeks: int = 4, as_of: date | None = None) -> DataFrame:
     """Per active user, how likely a cancellation is in the coming weeks."""
     return cancellations.predict_cancellations(_page_views(spark, root), weeks, as_of)

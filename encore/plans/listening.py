@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.functions import calendar
-from encore.operators import catalogue, hourly_summary, listening, recommend
+from encore.operators import catalogue, hourly_summary, listening, payouts, recommend, star_schema
 from encore.session import scratch_dir, use_utc
 from encore.sources import tables
 
@@ -102,6 +102,21 @@ def song_catalogue(spark: SparkSession, root: str) -> DataFrame:
     return catalogue.song_catalogue(tables.lake_listens(spark, root))
 
 
+def artist_payouts(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly shares of the paying listeners' fees per artist."""
+    use_utc(spark)
+    listens = tables.lake_listens(spark, root)
+    return payouts.artist_payouts(listens, catalogue.song_catalogue(listens))
+
+
+def build_star_schema(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Write the lake's plays as a star schema and read them back with all details."""
+    use_utc(spark)
+    path = path or scratch_dir(spark, "star")
+    star_schema.write_star_schema(tables.lake_listens(spark, root), path)
+    return star_schema.read_plays(spark, path)
+
+
 def listening_by_range(spark: SparkSession, root: str, ranges: DataFrame | None = None, path: str | None = None) -> DataFrame:
     """Headline numbers of time ranges, from stored hourly summaries of the warehouse.
 
