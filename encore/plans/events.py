@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore import schemas
-from encore.operators import audience, cancellations, decode, history, paths, quality, sessions, traffic, unusual
-from encore.session import use_utc
+from encore.operators import audience, cancellations, decode, history, paths, quality, sessions, simulator_config, traffic, unusual
+from encore.session import cut_lineage, scratch_dir, use_utc
 from encore.sources import tables
 
 
@@ -249,6 +249,13 @@ def user_churn_signals(spark: SparkSession, root: str, as_of: date | None = None
     return audience.churn_signals(decode.page_views(messages), changes, as_of)
 
 
+def fit_simulator_config(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Derive a simulator's settings from the page views and write them as JSON."""
+    settings = cut_lineage(simulator_config.simulator_settings(_page_views(spark, root)))
+    simulator_config.write_config(settings, path or scratch_dir(spark, "simulator-config"))
+    return settings
+
+
 def activity_history(spark: SparkSession, root: str) -> DataFrame:
     """The actions of all topics, each once."""
     return history.activity_history(_messages(spark, root))
