@@ -20,27 +20,11 @@ from encore import schemas
 from encore.functions import calendar, names
 
 
-def message_text(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Keep only the payload, as UTF-8 text in column ``value``."""
-    return messages.select(*keep, F.col("value").cast("string").alias("value"))
-
-
 def parse_json(df: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
     """Parse ``value`` permissively into a struct column ``payload``."""
     return df.select(*keep, F.from_json(F.col("value").cast("string"), schema).alias("payload"))
 
 
-def flatten_payload(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Promote the fields of ``payload`` to columns."""
-    return df.select(*keep, "payload.*")
-
-
-def rename_coordinates(df: DataFrame) -> DataFrame:
-    """``lon`` becomes ``longitude`` and ``lat`` becomes ``latitude``."""
-    present = {c: schemas.renamed(c) for c in ("lon", "lat") if c in df.columns}
-    return df.withColumnsRenamed(present) if present else df
-
-
 def derived_columns(t: Column) -> list[Column]:
     """The calendar and name columns that follow the payload fields."""
     return [

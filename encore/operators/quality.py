@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 
 from encore import schemas
 from encore.functions import calendar
-from encore.operators import decode
 
 RAW_MAP = T.MapType(T.StringType(), T.StringType())
 
@@ -81,15 +80,6 @@ def validate_all(messages: DataFrame, topics: Sequence[str] = schemas.TOPICS) ->
     return out
 
 
-def split_valid(messages: DataFrame, topic: str) -> tuple[DataFrame, DataFrame]:
-    """(lake rows of the valid records, rejects with raw value and reasons)."""
-    checked = validate_events(messages, topic)
-    valid = checked.where(F.col("valid")).select("value")
-    rejects = checked.where(~F.col("valid")).select(
-        "topic", "partition", "offset", "value", "reasons")
-    return decode.enrich_events(valid, topic), rejects
-
-
 def payload_field_profile(messages: DataFrame, topic: str) -> DataFrame:
     """Per key of the topic's payloads: messages holding it, JSON nulls,
     mistyped values (declared keys only) and whether it is declared.

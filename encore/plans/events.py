@@ -31,42 +31,32 @@ def _page_view_copies(spark: SparkSession, root: str) -> DataFrame:
     return decode.page_view_copies(_messages(spark, root))
 
 
-def _decoded(spark: SparkSession, root: str, topic: str) -> DataFrame:
-    return decode.enrich_events(
-        tables.topic_messages(spark, root).where(F.col("topic") == topic), topic)
-
-
 # Decoding -------------------------------------------------------------------
 
 def enrich_listen_events(spark: SparkSession, root: str) -> DataFrame:
     """Every listen message as a typed, enriched song-play row."""
-    use_utc(spark)
-    return _decoded(spark, root, schemas.LISTEN)
+    return decode.listen_events(_messages(spark, root))
 
 
 def enrich_auth_events(spark: SparkSession, root: str) -> DataFrame:
     """Every login-attempt message as a typed, enriched row."""
-    use_utc(spark)
-    return _decoded(spark, root, schemas.AUTH)
+    return decode.auth_events(_messages(spark, root))
 
 
 def enrich_page_view_events(spark: SparkSession, root: str) -> DataFrame:
     """Every page-request message as a typed, enriched row."""
-    use_utc(spark)
-    return _decoded(spark, root, schemas.PAGE_VIEW)
+    return decode.page_view_events(_messages(spark, root))
 
 
 def enrich_status_change_events(spark: SparkSession, root: str) -> DataFrame:
     """Every account-status message as a typed, enriched row."""
-    use_utc(spark)
-    return _decoded(spark, root, schemas.STATUS_CHANGE)
+    return decode.status_change_events(_messages(spark, root))
 
 
 def mask_user_details(spark: SparkSession, root: str,
                       hidden_statuses: Sequence[str] = ("Cancelled", "Logged Out")) -> DataFrame:
     """Page views with personal fields hidden for the given login states."""
-    use_utc(spark)
-    return quality.mask_user_details(_decoded(spark, root, schemas.PAGE_VIEW), hidden_statuses)
+    return quality.mask_user_details(decode.page_view_events(_messages(spark, root)), hidden_statuses)
 
 
 # Quality and feed health ----------------------------------------------------
@@ -131,7 +121,7 @@ def subscription_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def session_sequence_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Sessions with holes in their event numbering."""
-    return sessions.sequence_gaps(_decoded(spark, root, schemas.PAGE_VIEW))
+    return sessions.sequence_gaps(decode.page_view_events(_messages(spark, root)))
 
 
 # Sessions -------------------------------------------------------------------

@@ -108,7 +108,6 @@ def run_update_query(agg: DataFrame, out: str, checkpoint: str) -> None:
 
 # Replaying an archive delivers all of it at once, so the watermark's lateness
 # must cover the archive's whole time span for no row to count as late.
-ARCHIVE_LATENESS = "3650 days"
 # All valid event times, years 1 to 9999, lie within this span.
 WHOLE_CALENDAR = "3652059 days"
 

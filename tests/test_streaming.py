@@ -84,7 +84,7 @@ def test_live_sessions_equal_batch_sessions(spark, messages):
     marker.coalesce(1).write.mode("append").parquet(f"{base}/in")
     marker.coalesce(1).write.mode("append").parquet(f"{base}/in")
     got = live.run_closed_sessions(spark, {"path": f"{base}/in"}, f"{base}/out",
-                                   lateness=live.ARCHIVE_LATENESS, max_files_per_trigger=1)
+                                   lateness="3650 days", max_files_per_trigger=1)
     numbered = sessions.sessionize(decode.page_views(messages), gap_seconds=1800)
     want = numbered.groupBy("userId", "session_number").agg(
         F.min("t").alias("s"), F.max("t").alias("e"), F.count(F.lit(1)).alias("n"))
