@@ -4,15 +4,21 @@ Documents are tokenised once.  Stretches that fill a window on their own are
 cut off; what is left of each document, its rest, is packed with the rests most
 like it.  Likeness is BM25 between whole texts, over all their token ids.
 
-Rests are packed in rounds.  Each round draws seeds for half of the windows still
-to fill and ranks all unused rests of the table for each of them.  The seeds go
-to every part of the index, so it doesn't matter where a document is stored.  A
-rest that several seeds want goes to the one it is most like.  The last rest of a
-window is cut where the window ends; what is over, and seeds whose windows don't
-fill, wait for the next round.  Once the unused rests fit in one task, it packs
-them one window after the other.  Every window but the last is therefore full.
-
-The work of a round grows with seeds times rests.
+The index is sharded by content, so that like documents share a shard wherever
+they are stored.  A bounded sample of the documents is split into leaves of like
+ones; each document goes to the leaf whose centre is closest.  Whole leaves are
+put together until a shard is full.  A leaf that is too large for one shard is cut
+by the second closest centre, and what is still too large is dealt out evenly, so
+very many copies of one text spread over many shards.
+
+Each shard takes its rests in turn as seeds, ranks all its unused rests for the
+seed and fills a window with the best.  The last one is cut where the window ends;
+what is over stays in the index.  The rests of the window that a shard can't fill
+are sharded and packed again with those of the other shards.  Every window but the
+very last is therefore full.
+
+The work grows with the documents, as shards don't grow.  The search is approximate:
+a seed doesn't meet like documents of other shards.
 
 A null text is empty and gives the separator only.  Repeated rows are packed
 once each.
@@ -25,13 +31,14 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise
+from itertools import groupby
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.storage import batch_rows, stored
@@ -39,16 +46,20 @@ from encore.sources.tables import read_table
 
 WINDOW_TOKENS = 2048
 SEPARATOR_ID = 1
-#: Unused tokens that one task packs on its own.
-SHARD_TOKENS = 3_000_000
-#: Rests ranked for each seed at first; more once they fill too few windows.
-NEIGHBOURS = 128
-#: Bytes of the seeds' tokens that are sent to the index at once.
-SEED_BYTES = 32 << 20
-#: Rests and seeds that are compared at once.
-BLOCK_RESTS, BLOCK_SEEDS = 4096, 256
-#: Tokens in more than this share of the documents are compared as a dense matrix.
-DENSE_SHARE = 1 / 32
+#: Size of an index shard: the tokens of its rests, and so many more for each rest.
+SHARD_TOKENS, REST_TOKENS = 4_000_000, 500
+#: Documents that the leaves are learnt from, at most about this many.
+SAMPLE_DOCUMENTS = 20_000
+#: Leaves of the index, at most.
+LEAVES = 512
+#: Numbers that describe a document when its leaf is chosen.
+DIMENSIONS = 64
+#: Tasks that pack shards, at most; beyond that each packs several, one after the other.
+MOST_TASKS = 100_000
+#: Seeds that are scored at once.
+BLOCK_SEEDS = 64
+#: Tokens in more than this share of a shard's rests are compared as a dense matrix, the most frequent first.
+DENSE_SHARE, DENSE_TOKENS = 1 / 32, 2048
 K1, B = 1.2, 0.75
 
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -153,7 +164,7 @@ def token_weights(ids: np.ndarray, idf: np.ndarray, mean_length: float) -> tuple
 
 
 class IndexShard:
-    """BM25 over texts: postings sorted by token id."""
+    """BM25 over texts: postings sorted by token id, and a matrix for frequent tokens."""
 
     def __init__(self, rests: list[np.ndarray], idf: np.ndarray, mean_length: float):
         self._index([token_weights(ids, idf, mean_length) for ids in rests])
@@ -167,233 +178,234 @@ class IndexShard:
 
     def _index(self, weighted: list[tuple[np.ndarray, np.ndarray]]) -> None:
         self.count, self.own = len(weighted), [terms for terms, _ in weighted]
-        terms, weights = np.concatenate(self.own), np.concatenate([w for _, w in weighted])
-        units = np.repeat(np.arange(self.count, dtype=np.int32), [len(x) for x in self.own])
+        terms, weights = np.concatenate(self.own), np.concatenate([w for _, w in weighted]).astype(np.float32)
+        units = np.repeat(np.arange(self.count), [len(x) for x in self.own])
+        held = np.bincount(terms, minlength=1 << 16)
+        frequent = np.argsort(-held, kind="stable")[:DENSE_TOKENS]
+        frequent = frequent[held[frequent] > self.count * DENSE_SHARE]
+        self.column = np.full(1 << 16, -1)
+        self.column[frequent] = np.arange(len(frequent))
+        at = self.column[terms]
+        self.dense = np.zeros((len(frequent), self.count), dtype=np.float32)
+        self.dense[at[at >= 0], units[at >= 0]] = weights[at >= 0]
+        terms, units, weights = terms[at < 0], units[at < 0], weights[at < 0]
         order = np.argsort(terms, kind="stable")
         self.units, self.weights = units[order], weights[order]
         self.edges = np.searchsorted(terms[order], np.arange((1 << 16) + 1))
 
-    def scores(self, seed: int) -> np.ndarray:
-        """BM25 score of every text for all of the seed's tokens."""
-        return self.scores_of([self.own[seed]])[0]
-
-    def scores_of(self, queries: list[np.ndarray]) -> np.ndarray:
-        """BM25 score of every text for each query's tokens: (queries, texts)."""
-        terms = np.concatenate(queries).astype(np.int64)
+    def scores(self, seeds: np.ndarray) -> np.ndarray:
+        """BM25 score of every text for all tokens of each seed: (seeds, texts)."""
+        terms = np.concatenate([self.own[s] for s in seeds]).astype(np.int64)
+        query = np.repeat(np.arange(len(seeds)), [len(self.own[s]) for s in seeds])
+        at = self.column[terms]
+        asked = np.zeros((len(seeds), len(self.dense)), dtype=np.float32)
+        asked[query[at >= 0], at[at >= 0]] = 1
+        terms, query = terms[at < 0], query[at < 0]
         sizes = self.edges[terms + 1] - self.edges[terms]
         places = np.arange(sizes.sum()) + np.repeat(self.edges[terms] - np.cumsum(sizes) + sizes, sizes)
-        query = np.repeat(np.repeat(np.arange(len(queries)) * self.count, [len(q) for q in queries]), sizes)
-        found = np.bincount(query + self.units[places], self.weights[places], minlength=len(queries) * self.count)
-        return found.reshape(len(queries), self.count)
+        cells = np.repeat(query * self.count, sizes) + self.units[places]
+        rare = np.bincount(cells, self.weights[places], minlength=len(seeds) * self.count)
+        return asked @ self.dense + rare.reshape(len(seeds), self.count).astype(np.float32)
 
 
 def _fill(shard: IndexShard, lengths: np.ndarray, window: int) -> Iterator[list[tuple[int, int, int]]]:
     """Windows of (rest, first token, tokens); only the last may be short."""
     taken = np.zeros(len(lengths), dtype=np.int64)
     unused = lengths > 0
-    seed = 0
-    while True:
-        while seed < len(lengths) and not unused[seed]:
-            seed += 1
-        if seed == len(lengths):
-            return
-        scores = np.where(unused, shard.scores(seed), -1.0)
-        scores[seed] = np.inf
-        pieces, room, several = [], window, 8
-        while room and unused.any():
-            several = min(several * 4, len(scores))
-            best = np.argpartition(-scores, several - 1)[:several] if several < len(scores) else np.arange(len(scores))
-            for i in best[np.lexsort((best, -scores[best]))]:
-                if room and unused[i]:
-                    size = min(room, int(lengths[i] - taken[i]))
-                    pieces.append((int(i), int(taken[i]), size))
-                    taken[i] += size
-                    room -= size
-                    unused[i] = taken[i] < lengths[i]
-        yield pieces
-
-
-def _index_rests(idf: np.ndarray, mean_length: float, window: int):
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for row, ids in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = np.frombuffer(ids.as_buffer(), dtype="<u2")
-                if len(ids) % window:
-                    terms, weights = token_weights(ids, idf, mean_length)
-                    out.append((row, len(ids) // window * window, len(ids) % window, terms.tobytes(), weights.tobytes()))
-            if out:
-                kinds = [pa.int64()] * 3 + [pa.binary()] * 2
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)], ["row", "start", "tokens", "terms", "weights"]
-                )
+    while unused.any():
+        seeds = np.flatnonzero(unused)[:BLOCK_SEEDS]
+        for seed, scores in zip(seeds, shard.scores(seeds), strict=True):
+            if not unused[seed]:
+                continue
+            scores[~unused] = -1
+            scores[seed] = np.inf
+            pieces, room, several = [], window, 8
+            while room and unused.any():
+                several = min(several * 4, len(scores))
+                best = np.argpartition(-scores, several - 1)[:several] if several < len(scores) else np.arange(len(scores))
+                for i in best[np.lexsort((best, -scores[best]))]:
+                    if room and unused[i]:
+                        size = min(room, int(lengths[i] - taken[i]))
+                        pieces.append((int(i), int(taken[i]), size))
+                        taken[i] += size
+                        room -= size
+                        unused[i] = taken[i] < lengths[i]
+            yield pieces
+
+
+@lru_cache(maxsize=1)
+def _directions() -> np.ndarray:
+    """A random direction for each token id."""
+    return np.random.default_rng(1).standard_normal((1 << 16, DIMENSIONS), dtype=np.float32)
+
+
+def describe(weighted: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """A unit vector for each text; texts with like BM25 weights have like vectors."""
+    vectors = np.stack([weights @ _directions()[terms] for terms, weights in weighted])
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+
+
+def learn_leaves(sample: np.ndarray, size: float) -> np.ndarray:
+    """Centres of groups of like vectors, with like groups next to each other.
+
+    The largest group is halved by two-means until all have at most ``size``
+    vectors or there are ``LEAVES`` of them.
+    """
+    groups = [sample] if len(sample) else [np.zeros((1, DIMENSIONS), dtype=np.float32)]
+    whole: set[int] = set()
+    while len(groups) < LEAVES:
+        at = max(range(len(groups)), key=lambda i: 0 if id(groups[i]) in whole else len(groups[i]))
+        group = groups[at]
+        if id(group) in whole or len(group) <= max(size, 1):
+            break
+        first = group[np.argmin(group @ group.mean(axis=0))]
+        centres = np.stack((first, group[np.argmin(group @ first)]))
+        for _ in range(10):
+            second = group @ (centres[1] - centres[0]) > (centres[1] @ centres[1] - centres[0] @ centres[0]) / 2
+            if second.all() or not second.any():
+                break
+            centres = np.stack((group[~second].mean(axis=0), group[second].mean(axis=0)))
+        if second.all() or not second.any():
+            whole.add(id(group))
+        else:
+            groups[at : at + 1] = [group[~second], group[second]]
+    return np.stack([g.mean(axis=0) for g in groups]).astype(np.float32)
 
-    return index
 
+def _weigh(idf: np.ndarray, mean_length: float, batch: pa.RecordBatch) -> list[tuple[np.ndarray, np.ndarray]]:
+    return [token_weights(np.frombuffer(ids.as_buffer(), dtype="<u2"), idf, mean_length) for ids in batch.column("ids")]
 
-RESTS_SCHEMA = "row long, start long, tokens long, terms binary, weights binary"
-PIECES_SCHEMA = "row long, start long, length long, sequence_id long, offset long"
 
+def _describe_sample(idf: np.ndarray, mean_length: float):
+    def describe_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                vectors = describe(_weigh(idf, mean_length, batch))
+                yield pa.RecordBatch.from_arrays([pa.array([v.tobytes() for v in vectors], pa.binary())], ["vector"])
 
-def _weighted(terms: pa.Array, weights: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
-    return [
-        (np.frombuffer(t.as_buffer(), dtype="<u2"), np.frombuffer(w.as_buffer(), dtype="<f4")) for t, w in zip(terms, weights, strict=True)
-    ]
+    return describe_batches
 
 
-def nearest_rests(rests: DataFrame, seeds: DataFrame, neighbours: int, dense: np.ndarray) -> DataFrame:
-    """(seed, row, tokens, score): the rests with the highest BM25 scores for each seed.
+RESTS_SCHEMA = "row long, start long, tokens long, leaf int, second int, terms binary, weights binary"
+PACKED_SCHEMA = RESTS_SCHEMA + ", sequence_id long, offset long"
 
-    All rests are scored with all tokens of each seed.  The seed itself comes
-    first, with an infinite score.  ``dense`` lists the tokens that many documents
-    hold; it changes the speed only.
-    """
-    asked = seeds.select("row", "terms").toArrow()
-    shared = rests.sparkSession.sparkContext.broadcast((asked.column(0).to_numpy(), asked.column(1).to_pylist()))
-    column = np.full(1 << 16, -1)
-    column[dense] = np.arange(len(dense))
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seed_rows, queries = shared.value
-        queries = [np.frombuffer(q, dtype="<u2") for q in queries]
-        best = np.full((len(queries), neighbours), -1.0, dtype=np.float32)
-        found = np.zeros((len(queries), neighbours, 2), dtype=np.int64)
-
-        def compare(rows: np.ndarray, tokens: np.ndarray, weighted: list[tuple[np.ndarray, np.ndarray]]) -> None:
-            common = np.zeros((len(dense), len(rows)), dtype=np.float32)
-            rare = []
-            for i, (terms, weights) in enumerate(weighted):
-                at = column[terms]
-                common[at[at >= 0], i] = weights[at >= 0]
-                rare.append((terms[at < 0], weights[at < 0]))
-            shard = IndexShard.of(rare)
-            place = {row: i for i, row in enumerate(rows.tolist())}
-            listed = np.stack((rows, tokens), axis=1)
-            for first in range(0, len(queries), BLOCK_SEEDS):
-                part = slice(first, first + BLOCK_SEEDS)
-                own = [column[q] for q in queries[part]]
-                asks = np.zeros((len(own), len(dense)), dtype=np.float32)
-                for i, at in enumerate(own):
-                    asks[i, at[at >= 0]] = 1
-                scores = asks @ common
-                scores += shard.scores_of([q[at < 0] for q, at in zip(queries[part], own, strict=True)])
-                for i, row in enumerate(seed_rows[part].tolist()):
-                    if row in place:
-                        scores[i, place[row]] = np.inf
-                if len(rows) > neighbours:
-                    top = np.argpartition(scores, -neighbours, axis=1)[:, -neighbours:]
-                else:
-                    top = np.broadcast_to(np.arange(len(rows)), scores.shape)
-                both = np.concatenate((best[part], np.take_along_axis(scores, top, axis=1)), axis=1)
-                kept = np.argpartition(both, -neighbours, axis=1)[:, -neighbours:]
-                best[part] = np.take_along_axis(both, kept, axis=1)
-                found[part] = np.take_along_axis(np.concatenate((found[part], listed[top]), axis=1), kept[:, :, None], axis=1)
-
-        held, count = [], 0
+
+def _index_rests(idf: np.ndarray, mean_length: float, centres: np.ndarray, window: int):
+    """What is left of each document, with its leaf and what the index holds of it."""
+    lengths = (centres * centres).sum(axis=1) / 2
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            held.append(batch)
-            count += batch.num_rows
-            if count >= BLOCK_RESTS:
-                block, held, count = pa.Table.from_batches(held), [], 0
-                compare(block.column(0).to_numpy(), block.column(1).to_numpy(), _weighted(block.column(2), block.column(3)))
-        if count:
-            block = pa.Table.from_batches(held)
-            compare(block.column(0).to_numpy(), block.column(1).to_numpy(), _weighted(block.column(2), block.column(3)))
-        for first in range(0, len(queries), BLOCK_SEEDS):
-            part = slice(first, first + BLOCK_SEEDS)
-            hit = best[part] >= 0
-            seed = np.broadcast_to(seed_rows[part, None], hit.shape)[hit]
-            columns = [seed, found[part, :, 0][hit], found[part, :, 1][hit], best[part][hit]]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["seed", "row", "tokens", "score"])
-
-    # Each task returns its best rests for every seed: few tasks, few rows to merge.
-    few = rests.select("row", "tokens", "terms", "weights").coalesce(rests.sparkSession.sparkContext.defaultParallelism)
-    hits = few.mapInArrow(search, "seed long, row long, tokens long, score float")
-    rank = F.row_number().over(Window.partitionBy("seed").orderBy(F.desc("score"), "row"))
-    return hits.withColumn("rank", rank).where(F.col("rank") <= neighbours).drop("rank")
-
-
-def _ahead() -> Column:
-    """Tokens of the rests that come before this one in its seed's window."""
-    before = Window.partitionBy("seed").orderBy(F.desc("score"), "row").rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum("tokens").over(before), F.lit(0))
-
-
-def _fill_round(hits: DataFrame, window: int) -> DataFrame:
-    """Full windows from the seeds' nearest rests: (row, length, sequence_id, offset)."""
-    # A seed that belongs in the window of an earlier one makes none itself.
-    seeds = hits.where("seed = row").select(F.col("row").alias("other"))
-    wanted = hits.withColumn("ahead", _ahead()).where((F.col("ahead") < window) & (F.col("seed") < F.col("row")))
-    yielding = wanted.join(seeds, F.col("row") == F.col("other"), "left_semi").select(F.col("row").alias("seed")).distinct()
-    claims = hits.join(yielding, "seed", "left_anti")
-    given = claims.groupBy("row").agg(F.max(F.struct("score", "seed", "tokens")).alias("best")).select("row", "best.*")
-    filled = given.withColumn("offset", _ahead()).withColumn("total", F.sum("tokens").over(Window.partitionBy("seed")))
-    return filled.where((F.col("total") >= window) & (F.col("offset") < window)).select(
-        "row", F.least("tokens", F.lit(window) - F.col("offset")).alias("length"), F.col("seed").alias("sequence_id"), "offset"
-    )
+            tokens = pc.binary_length(batch.column("ids")).to_numpy().astype(np.int64) // 2
+            batch, tokens = batch.filter(pa.array(tokens % window > 0)), tokens[tokens % window > 0]
+            if not batch.num_rows:
+                continue
+            weighted = _weigh(idf, mean_length, batch)
+            closeness = describe(weighted) @ centres.T - lengths
+            leaf = closeness.argmax(axis=1)
+            closeness[np.arange(len(leaf)), leaf] = -np.inf
+            columns = [
+                batch.column("row"),
+                pa.array(tokens // window * window),
+                pa.array(tokens % window),
+                pa.array(leaf, pa.int32()),
+                pa.array(closeness.argmax(axis=1), pa.int32()),
+                pa.array([t.tobytes() for t, _ in weighted], pa.binary()),
+                pa.array([w.astype("<f2").tobytes() for _, w in weighted], pa.binary()),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["row", "start", "tokens", "leaf", "second", "terms", "weights"])
+
+    return index
+
 
+def index_rests(tokens: DataFrame, count: int, idf: np.ndarray, mean_length: float, window: int = WINDOW_TOKENS) -> DataFrame:
+    """The rests of ``count`` tokenised documents, each with its leaf of the index."""
+    sample = tokens.select("ids")
+    if count > SAMPLE_DOCUMENTS:
+        sample = tokens.where(F.xxhash64("row") < F.lit(int(SAMPLE_DOCUMENTS / count * 2**64) - 2**63)).select("ids")
+    vectors = sample.mapInArrow(_describe_sample(idf, mean_length), "vector binary").toArrow().column(0)
+    vectors = np.frombuffer(b"".join(vectors.to_pylist()), dtype=np.float32).reshape(-1, DIMENSIONS)
+    # Leaves that fill most of a shard: like documents stay together if they fit.
+    fitting = SHARD_TOKENS / (REST_TOKENS + min(mean_length, window / 2))
+    centres = learn_leaves(vectors, 0.8 * fitting / max(count, 1) * len(vectors))
+    return tokens.select("row", "ids").mapInArrow(_index_rests(idf, mean_length, centres, window), RESTS_SCHEMA)
 
-def _unused(hits: DataFrame, pieces: DataFrame) -> DataFrame:
-    """The hits between rests that no window has."""
-    return hits.join(pieces, "row", "left_anti").join(pieces.select(F.col("row").alias("seed")), "seed", "left_anti")
 
+def plan_shards(sizes: list[tuple[int, int, int]], shard_tokens: int) -> list[tuple[int, int, int, int]]:
+    """(leaf, second, first shard, shards) for each (leaf, second, tokens).
 
-def _pack_last(window: int):
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [b for b in batches if b.num_rows]
-        if not held:
-            return
-        rests = pa.Table.from_batches(held).sort_by("row")
-        rows, starts, tokens = (rests.column(i).to_numpy() for i in range(3))
+    Leaves stay whole if they fit in a shard, and so do the parts of larger ones.
+    """
+    plan, shard, held = [], 0, 0
+    for _, leaf in groupby(sorted(sizes), key=lambda size: size[0]):
+        parts = list(leaf)
+        units = [parts] if sum(tokens for *_, tokens in parts) <= shard_tokens else [[part] for part in parts]
+        for unit in units:
+            tokens = sum(tokens for *_, tokens in unit)
+            if held and held + tokens > shard_tokens:
+                shard, held = shard + 1, 0
+            several = -(-tokens // shard_tokens)
+            plan += [(first, second, shard, several) for first, second, _ in unit]
+            shard, held = shard + several - 1, tokens if several == 1 else shard_tokens
+    return plan
+
+
+def deal_rests(rests: DataFrame) -> tuple[DataFrame, int]:
+    """The rests with the index shard of each, and the number of shards."""
+    sizes = rests.groupBy("leaf", "second").agg(F.sum(F.col("tokens") + REST_TOKENS)).collect()  # at most LEAVES squared
+    plan = plan_shards([tuple(size) for size in sizes], SHARD_TOKENS)
+    shards = max((first + several for *_, first, several in plan), default=1)
+    places = rests.sparkSession.createDataFrame(plan, "leaf int, second int, first long, several long")
+    shard = F.col("first") + F.pmod(F.xxhash64("row"), F.col("several"))
+    return rests.join(F.broadcast(places), ["leaf", "second"]).withColumn("shard", shard).drop("first", "several"), shards
+
+
+def _pack_shard(window: int, last: bool):
+    """Pieces of full windows; rests without one have no sequence, unless this is the last shard."""
+
+    def pack(rests: pa.Table) -> pa.Table:
+        rests = rests.sort_by("row")
+        terms, weights = (rests.column(c).combine_chunks() for c in ("terms", "weights"))
+        weighted = [(np.frombuffer(t.as_buffer(), "<u2"), np.frombuffer(w.as_buffer(), "<f2")) for t, w in zip(terms, weights, strict=True)]
+        rows, starts, tokens = (rests.column(c).to_numpy() for c in ("row", "start", "tokens"))
         out = []
-        for pieces in _fill(IndexShard.of(_weighted(rests.column(3), rests.column(4))), tokens, window):
-            at = 0
+        for pieces in _fill(IndexShard.of(weighted), tokens, window):
+            at, full = 0, last or sum(size for *_, size in pieces) == window
             for i, first, size in pieces:
-                out.append((rows[i], starts[i] + first, size, rows[pieces[0][0]], at))
+                out.append((i, starts[i] + first, size, rows[pieces[0][0]] if full else None, at if full else None))
                 at += size
-        names = ["row", "start", "length", "sequence_id", "offset"]
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out, strict=True)], names)
+        picked, start, length, sequence, offset = zip(*out, strict=True)
+        packed = rests.select(["row", "leaf", "second"]).take(pa.array(picked))
+        over = pa.array([i if s is None else None for i, s in zip(picked, sequence, strict=True)], pa.int64())
+        columns = {
+            "row": packed.column("row"),
+            "start": pa.array(start, pa.int64()),
+            "tokens": pa.array(length, pa.int64()),
+            "leaf": packed.column("leaf"),
+            "second": packed.column("second"),
+            "terms": terms.take(over),
+            "weights": weights.take(over),
+            "sequence_id": pa.array(sequence, pa.int64()),
+            "offset": pa.array(offset, pa.int64()),
+        }
+        return pa.table(columns)
 
     return pack
 
 
-def place_rests(rests: DataFrame, dense: np.ndarray, window: int) -> DataFrame:
+def place_rests(rests: DataFrame, window: int) -> DataFrame:
     """Where each rest goes: (row, start, length, sequence_id, offset) of its pieces."""
-    placed, turn, neighbours = [], 0, NEIGHBOURS
+    placed = None
     while True:
-        count, tokens, size = rests.agg(F.count("*"), F.sum("tokens"), F.sum(F.octet_length("terms"))).first()
-        if not count or tokens <= SHARD_TOKENS:
-            break
-        share = tokens / window / 2 / count
-        passes = max(1, round(size * share / SEED_BYTES))
-        drawn = F.pmod(F.xxhash64("row", F.lit(turn)), F.lit(1 << 40))
-        bounds = [int(share * (1 << 40) * i / passes) for i in range(passes + 1)]
-        hits = None
-        for low, high in pairwise(bounds):
-            part = stored(nearest_rests(rests, rests.where((drawn >= low) & (drawn < high)), neighbours, dense), "neighbours")
-            hits = part if hits is None else hits.unionByName(part)
-        # Seeds whose windows didn't fill ask again for the rests that others left.
-        pieces, gained = None, 0
-        while True:
-            part = stored(_fill_round(hits if pieces is None else _unused(hits, pieces), window), "windows")
-            pieces = part if pieces is None else pieces.unionByName(part)
-            more = part.agg(F.sum("length")).first()[0] or 0
-            gained += more
-            if more < tokens / 50:
-                break
-        placed.append(pieces.join(rests.select("row", "start"), "row").select("row", "start", "length", "sequence_id", "offset"))
-        used = F.coalesce("used", F.lit(0))
-        left = rests.join(pieces.withColumnRenamed("length", "used"), "row", "left").withColumns(
-            {"start": F.col("start") + used, "tokens": F.col("tokens") - used}
-        )
-        rests = stored(left.where("tokens > 0").select("row", "start", "tokens", "terms", "weights"), "rests")
-        if gained < tokens / 20:
-            neighbours *= 2
-        turn += 1
-    last = rests.repartition(1).mapInArrow(_pack_last(window), PIECES_SCHEMA)
-    for pieces in placed:
-        last = last.unionByName(pieces)
-    return last
+        dealt, shards = deal_rests(rests)
+        # More tasks than shards, so that few tasks get several.
+        packed = dealt.repartition(min(3 * shards, MOST_TASKS) if shards > 1 else 1, "shard").groupBy("shard")
+        packed = stored(packed.applyInArrow(_pack_shard(window, shards == 1), PACKED_SCHEMA), "windows")
+        pieces = packed.where("sequence_id is not null").select("row", "start", F.col("tokens").alias("length"), "sequence_id", "offset")
+        placed = pieces if placed is None else placed.unionByName(pieces)
+        if shards == 1:
+            return placed
+        rests = packed.where("sequence_id is null").drop("sequence_id", "offset")
 
 
 def _cut(window: int, with_ids: bool):
@@ -439,9 +451,9 @@ def pack_documents(documents: DataFrame, tokenizer_path: str | None = None, wind
     frequency[held["token"].to_numpy()] = held["n"].to_numpy()
     count = int(totals.get(-1, 0))
     idf = np.log1p((count - frequency + 0.5) / (frequency + 0.5))
-    index = _index_rests(idf, totals.get(-2, 0) / max(count, 1) or 1.0, window)
-    rests = stored(tokens.select("row", "ids").mapInArrow(index, RESTS_SCHEMA), "rests")
-    pieces = place_rests(rests, np.flatnonzero(frequency > count * DENSE_SHARE), window)
+    mean_length = totals.get(-2, 0) / max(count, 1) or 1.0
+    rests = stored(index_rests(tokens, count, idf, mean_length, window), "rests")
+    pieces = place_rests(rests, window)
     listed = pieces.groupBy("row").agg(F.collect_list(F.struct("start", "length", "sequence_id", "offset")).alias("pieces"))
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
     return tokens.join(listed, "row", "left").select("row", "doc_id", "ids", "pieces").mapInArrow(_cut(window, with_ids), schema + ", ids binary" * with_ids)

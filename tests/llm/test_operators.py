@@ -30,6 +30,7 @@ from encore.llm import (
     sharding,
     substring_dedup,
 )
+from encore.llm.storage import stored
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 SCHEMA = "doc_id long, text string, lang string, source string, score string, kept_text string, shard int"
@@ -219,32 +220,31 @@ def test_packing_joins_like_documents():
 
 
 def test_packing_finds_neighbours_in_all_parts_of_the_table(spark, monkeypatch):
-    monkeypatch.setattr(packing, "SHARD_TOKENS", 4000)
-    monkeypatch.setattr(packing, "BLOCK_RESTS", 40)
+    monkeypatch.setattr(packing, "SHARD_TOKENS", 12_000)  # a subject has some 8,000
+    monkeypatch.setattr(packing, "REST_TOKENS", 0)
     rng = random.Random(8)
     # Twelve subjects with words of their own, dealt out so that like documents lie far apart.
     subjects = [["".join(rng.choices("abcdefghijklmnop", k=7)) for _ in range(60)] for _ in range(12)]
     rows = [(i, " ".join(rng.choices(subjects[i % 12], k=rng.randint(20, 60)))) for i in range(600)]
     documents = spark.createDataFrame(rows, "doc_id long, text string").repartitionByRange(6, "doc_id")
 
-    tokenized = packing.tokenize(documents).localCheckpoint()
+    tokenized = stored(packing.tokenize(documents), "tokens")
     tokens = {r.row: np.frombuffer(r.ids, "<u2") for r in tokenized.collect()}
     count, mean = len(tokens), np.mean([len(x) for x in tokens.values()])
     frequency = np.bincount(np.concatenate([np.unique(x) for x in tokens.values()]), minlength=1 << 16)
     idf = np.log1p((count - frequency + 0.5) / (frequency + 0.5))
-    rests = tokenized.select("row", "ids").mapInArrow(packing._index_rests(idf, mean, 2048), packing.RESTS_SCHEMA)
+    dealt, shards = packing.deal_rests(packing.index_rests(tokenized, count, idf, mean))
+    shard = {r.row: r.shard for r in dealt.select("row", "shard").collect()}
+    assert shards > 5 and len(shard) == count
     times = {row: Counter(x.tolist()) for row, x in tokens.items()}
-    found = defaultdict(set)
-    for r in packing.nearest_rests(rests, rests.where("row % 10 = 0"), 11, np.flatnonzero(frequency > 40)).collect():
-        found[r.seed].add(r.row)
     shares = []
-    for seed, near in found.items():
+    for seed in sorted(times)[::10]:
         scores = {
             row: sum(idf[t] * own[t] * 2.2 / (own[t] + 1.2 * (0.25 + 0.75 * own.total() / mean)) for t in times[seed] if t in own)
             for row, own in times.items()
             if row != seed
         }
-        shares.append(len(near & set(sorted(scores, key=scores.get)[-10:])) / 10)
+        shares.append(sum(shard[row] == shard[seed] for row in sorted(scores, key=scores.get)[-10:]) / 10)
     assert len(shares) > 50 and np.mean(shares) >= 0.9
 
     windows = defaultdict(list)
