@@ -31,8 +31,9 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import groupby
+from itertools import groupby, pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -137,19 +138,54 @@ def tokenize(documents: DataFrame, tokenizer_path: str | None = None, window: in
     return documents.selectExpr("cast(doc_id as long) as doc_id", "text").mapInArrow(encode, "row long, doc_id long, ids binary")
 
 
+class Terms(NamedTuple):
+    """Distinct tokens of consecutive texts: text i has those from ``edges[i]`` to ``edges[i + 1]``."""
+
+    tokens: np.ndarray
+    values: np.ndarray
+    edges: np.ndarray
+
+
+def flat(column: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in a binary column, one row after the other, and where each row begins and ends."""
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    _, edges, data = column.buffers()
+    edges = np.frombuffer(edges, dtype=np.int32)[column.offset : column.offset + len(column) + 1].astype(np.int64)
+    numbers = np.frombuffer(data, dtype=np.uint8)[edges[0] : edges[-1]].view(kind)
+    return numbers, (edges - edges[0]) // numbers.itemsize
+
+
+def binary_rows(numbers: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """A binary column of the numbers of each row; the inverse of ``flat``."""
+    offsets = (edges * numbers.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(numbers))])
+
+
+def count_tokens(ids: np.ndarray, edges: np.ndarray) -> Terms:
+    """Distinct tokens of each text and how often it has them."""
+    keys = np.repeat(np.arange(len(edges) - 1, dtype=np.uint32 if len(edges) <= 1 << 16 else np.uint64) << 16, np.diff(edges)) | ids
+    keys.sort()
+    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+    times, keys = np.diff(first, append=len(keys)), keys[first]
+    return Terms(keys.astype(np.uint16), times, np.searchsorted(keys >> 16, np.arange(len(edges))))
+
+
+def weigh_tokens(ids: np.ndarray, edges: np.ndarray, idf: np.ndarray, mean_length: float) -> Terms:
+    """Distinct tokens of each text and what each adds to its BM25 score."""
+    tokens, times, own = count_tokens(ids, edges)
+    norm = np.repeat(K1 * (1 - B + B * np.diff(edges) / mean_length), np.diff(own))
+    return Terms(tokens, (idf[tokens] * times * (K1 + 1) / (times + norm)).astype(np.float32), own)
+
+
 def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents that hold each token; at -1 all documents, at -2 their tokens."""
     counts, documents, tokens = np.zeros(1 << 16, dtype=np.int64), 0, 0
     for batch in batches:
-        for ids in batch.column(0):
-            ids = np.frombuffer(ids.as_buffer(), dtype="<u2")
-            seen = np.zeros(1 << 16, dtype=bool) if len(ids) > 20_000 else None
-            if seen is None:
-                counts[np.unique(ids)] += 1
-            else:
-                seen[ids] = True
-                counts += seen
-            documents += 1
+        if batch.num_rows:
+            ids, edges = flat(batch.column(0), "<u2")
+            counts += np.bincount(count_tokens(ids, edges).tokens, minlength=1 << 16)
+            documents += batch.num_rows
             tokens += len(ids)
     held = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays(
@@ -157,29 +193,13 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     )
 
 
-def token_weights(ids: np.ndarray, idf: np.ndarray, mean_length: float) -> tuple[np.ndarray, np.ndarray]:
-    """A text's distinct tokens, and what each adds to its BM25 score."""
-    own, times = np.unique(ids, return_counts=True)
-    return own, (idf[own] * times * (K1 + 1) / (times + K1 * (1 - B + B * len(ids) / mean_length))).astype(np.float32)
-
-
 class IndexShard:
     """BM25 over texts: postings sorted by token id, and a matrix for frequent tokens."""
 
-    def __init__(self, rests: list[np.ndarray], idf: np.ndarray, mean_length: float):
-        self._index([token_weights(ids, idf, mean_length) for ids in rests])
-
-    @classmethod
-    def of(cls, weighted: list[tuple[np.ndarray, np.ndarray]]) -> IndexShard:
-        """An index of texts given as by ``token_weights``."""
-        shard = cls.__new__(cls)
-        shard._index(weighted)
-        return shard
-
-    def _index(self, weighted: list[tuple[np.ndarray, np.ndarray]]) -> None:
-        self.count, self.own = len(weighted), [terms for terms, _ in weighted]
-        terms, weights = np.concatenate(self.own), np.concatenate([w for _, w in weighted]).astype(np.float32)
-        units = np.repeat(np.arange(self.count), [len(x) for x in self.own])
+    def __init__(self, weighted: Terms):
+        self.own, self.count = weighted, len(weighted.edges) - 1
+        terms, weights = weighted.tokens, weighted.values.astype(np.float32)
+        units = np.repeat(np.arange(self.count), np.diff(weighted.edges))
         held = np.bincount(terms, minlength=1 << 16)
         frequent = np.argsort(-held, kind="stable")[:DENSE_TOKENS]
         frequent = frequent[held[frequent] > self.count * DENSE_SHARE]
@@ -195,8 +215,9 @@ class IndexShard:
 
     def scores(self, seeds: np.ndarray) -> np.ndarray:
         """BM25 score of every text for all tokens of each seed: (seeds, texts)."""
-        terms = np.concatenate([self.own[s] for s in seeds]).astype(np.int64)
-        query = np.repeat(np.arange(len(seeds)), [len(self.own[s]) for s in seeds])
+        own = [self.own.tokens[self.own.edges[s] : self.own.edges[s + 1]] for s in seeds]
+        terms = np.concatenate(own).astype(np.int64)
+        query = np.repeat(np.arange(len(seeds)), [len(tokens) for tokens in own])
         at = self.column[terms]
         asked = np.zeros((len(seeds), len(self.dense)), dtype=np.float32)
         asked[query[at >= 0], at[at >= 0]] = 1
@@ -239,9 +260,10 @@ def _directions() -> np.ndarray:
     return np.random.default_rng(1).standard_normal((1 << 16, DIMENSIONS), dtype=np.float32)
 
 
-def describe(weighted: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+def describe(weighted: Terms) -> np.ndarray:
     """A unit vector for each text; texts with like BM25 weights have like vectors."""
-    vectors = np.stack([weights @ _directions()[terms] for terms, weights in weighted])
+    spans = [slice(*span) for span in pairwise(weighted.edges)]
+    vectors = np.stack([weighted.values[span] @ _directions()[weighted.tokens[span]] for span in spans])
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
@@ -272,15 +294,11 @@ def learn_leaves(sample: np.ndarray, size: float) -> np.ndarray:
     return np.stack([g.mean(axis=0) for g in groups]).astype(np.float32)
 
 
-def _weigh(idf: np.ndarray, mean_length: float, batch: pa.RecordBatch) -> list[tuple[np.ndarray, np.ndarray]]:
-    return [token_weights(np.frombuffer(ids.as_buffer(), dtype="<u2"), idf, mean_length) for ids in batch.column("ids")]
-
-
 def _describe_sample(idf: np.ndarray, mean_length: float):
     def describe_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                vectors = describe(_weigh(idf, mean_length, batch))
+                vectors = describe(weigh_tokens(*flat(batch.column(0), "<u2"), idf, mean_length))
                 yield pa.RecordBatch.from_arrays([pa.array([v.tobytes() for v in vectors], pa.binary())], ["vector"])
 
     return describe_batches
@@ -300,7 +318,7 @@ def _index_rests(idf: np.ndarray, mean_length: float, centres: np.ndarray, windo
             batch, tokens = batch.filter(pa.array(tokens % window > 0)), tokens[tokens % window > 0]
             if not batch.num_rows:
                 continue
-            weighted = _weigh(idf, mean_length, batch)
+            weighted = weigh_tokens(*flat(batch.column("ids"), "<u2"), idf, mean_length)
             closeness = describe(weighted) @ centres.T - lengths
             leaf = closeness.argmax(axis=1)
             closeness[np.arange(len(leaf)), leaf] = -np.inf
@@ -310,8 +328,8 @@ def _index_rests(idf: np.ndarray, mean_length: float, centres: np.ndarray, windo
                 pa.array(tokens % window),
                 pa.array(leaf, pa.int32()),
                 pa.array(closeness.argmax(axis=1), pa.int32()),
-                pa.array([t.tobytes() for t, _ in weighted], pa.binary()),
-                pa.array([w.astype("<f2").tobytes() for _, w in weighted], pa.binary()),
+                binary_rows(weighted.tokens, weighted.edges),
+                binary_rows(weighted.values.astype("<f2"), weighted.edges),
             ]
             yield pa.RecordBatch.from_arrays(columns, ["row", "start", "tokens", "leaf", "second", "terms", "weights"])
 
@@ -366,10 +384,10 @@ def _pack_shard(window: int, last: bool):
     def pack(rests: pa.Table) -> pa.Table:
         rests = rests.sort_by("row")
         terms, weights = (rests.column(c).combine_chunks() for c in ("terms", "weights"))
-        weighted = [(np.frombuffer(t.as_buffer(), "<u2"), np.frombuffer(w.as_buffer(), "<f2")) for t, w in zip(terms, weights, strict=True)]
+        (own, edges), (values, _) = flat(terms, "<u2"), flat(weights, "<f2")
         rows, starts, tokens = (rests.column(c).to_numpy() for c in ("row", "start", "tokens"))
         out = []
-        for pieces in _fill(IndexShard.of(weighted), tokens, window):
+        for pieces in _fill(IndexShard(Terms(own, values, edges)), tokens, window):
             at, full = 0, last or sum(size for *_, size in pieces) == window
             for i, first, size in pieces:
                 out.append((i, starts[i] + first, size, rows[pieces[0][0]] if full else None, at if full else None))

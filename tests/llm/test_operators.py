@@ -214,7 +214,11 @@ def test_packing_joins_like_documents():
     rests = [np.concatenate((rng.integers(0, 50, 80), rng.integers(100 * (i % 4 + 1), 100 * (i % 4 + 1) + 30, 20))) for i in range(80)]
     rests = [r.astype("<u2") for r in rests]
     frequency = np.bincount(np.concatenate([np.unique(r) for r in rests]), minlength=1 << 16)
-    shard = packing.IndexShard(rests, np.log1p((80 - frequency + 0.5) / (frequency + 0.5)), 100.0)
+    idf = np.log1p((80 - frequency + 0.5) / (frequency + 0.5))
+    shard = packing.IndexShard(packing.weigh_tokens(np.concatenate(rests), np.arange(81) * 100, idf, 100.0))
+    # Scores of the index, its frequent tokens as a matrix included, against the formula.
+    plain = [sum(idf[t] * n * 2.2 / (n + 1.2) for t, n in Counter(r.tolist()).items() if t in rests[3]) for r in rests]
+    assert np.allclose(shard.scores(np.array([5, 3]))[1], plain, rtol=1e-4)
     windows = list(packing._fill(shard, np.full(80, 100), 500))
     assert all(len({i % 4 for i, *_ in w}) == 1 for w in windows)
 
