@@ -304,13 +304,17 @@ def _describe_sample(idf: np.ndarray, mean_length: float):
     return describe_batches
 
 
-RESTS_SCHEMA = "row long, start long, tokens long, leaf int, second int, terms binary, weights binary"
-PACKED_SCHEMA = RESTS_SCHEMA + ", sequence_id long, offset long"
+RESTS_SCHEMA = (
+    "row long, doc_id long, doc_tokens long, start long, tokens long, leaf int, second int, ids binary, terms binary, weights binary"
+)
+PACKED_SCHEMA = RESTS_SCHEMA + ", ids_crc32 long, sequence_id long, offset long, piece binary"
+PIECES = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 
 
 def _index_rests(idf: np.ndarray, mean_length: float, centres: np.ndarray, window: int):
     """What is left of each document, with its leaf and what the index holds of it."""
     lengths = (centres * centres).sum(axis=1) / 2
+    names = ["row", "doc_id", "doc_tokens", "start", "tokens", "leaf", "second", "ids", "terms", "weights"]
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -318,20 +322,25 @@ def _index_rests(idf: np.ndarray, mean_length: float, centres: np.ndarray, windo
             batch, tokens = batch.filter(pa.array(tokens % window > 0)), tokens[tokens % window > 0]
             if not batch.num_rows:
                 continue
-            weighted = weigh_tokens(*flat(batch.column("ids"), "<u2"), idf, mean_length)
+            ids, edges = flat(batch.column("ids"), "<u2")
+            weighted = weigh_tokens(ids, edges, idf, mean_length)
+            left = np.arange(len(ids)) >= np.repeat(edges[:-1] + tokens // window * window, tokens)
             closeness = describe(weighted) @ centres.T - lengths
             leaf = closeness.argmax(axis=1)
             closeness[np.arange(len(leaf)), leaf] = -np.inf
             columns = [
                 batch.column("row"),
+                batch.column("doc_id"),
+                pa.array(tokens),
                 pa.array(tokens // window * window),
                 pa.array(tokens % window),
                 pa.array(leaf, pa.int32()),
                 pa.array(closeness.argmax(axis=1), pa.int32()),
+                binary_rows(ids[left], np.concatenate(([0], np.cumsum(tokens % window)))),
                 binary_rows(weighted.tokens, weighted.edges),
                 binary_rows(weighted.values.astype("<f2"), weighted.edges),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["row", "start", "tokens", "leaf", "second", "terms", "weights"])
+            yield pa.RecordBatch.from_arrays(columns, names)
 
     return index
 
@@ -346,7 +355,7 @@ def index_rests(tokens: DataFrame, count: int, idf: np.ndarray, mean_length: flo
     # Leaves that fill most of a shard: like documents stay together if they fit.
     fitting = SHARD_TOKENS / (REST_TOKENS + min(mean_length, window / 2))
     centres = learn_leaves(vectors, 0.8 * fitting / max(count, 1) * len(vectors))
-    return tokens.select("row", "ids").mapInArrow(_index_rests(idf, mean_length, centres, window), RESTS_SCHEMA)
+    return tokens.select("row", "doc_id", "ids").mapInArrow(_index_rests(idf, mean_length, centres, window), RESTS_SCHEMA)
 
 
 def plan_shards(sizes: list[tuple[int, int, int]], shard_tokens: int) -> list[tuple[int, int, int, int]]:
@@ -378,57 +387,62 @@ def deal_rests(rests: DataFrame) -> tuple[DataFrame, int]:
     return rests.join(F.broadcast(places), ["leaf", "second"]).withColumn("shard", shard).drop("first", "several"), shards
 
 
-def _pack_shard(window: int, last: bool):
+def _pack_shard(window: int, last: bool, with_ids: bool):
     """Pieces of full windows; rests without one have no sequence, unless this is the last shard."""
 
     def pack(rests: pa.Table) -> pa.Table:
         rests = rests.sort_by("row")
-        terms, weights = (rests.column(c).combine_chunks() for c in ("terms", "weights"))
-        (own, edges), (values, _) = flat(terms, "<u2"), flat(weights, "<f2")
+        (terms, edges), (weights, _), (ids, begins) = (flat(rests.column(c), k) for c, k in (("terms", "<u2"), ("weights", "<f2"), ("ids", "<u2")))
         rows, starts, tokens = (rests.column(c).to_numpy() for c in ("row", "start", "tokens"))
         out = []
-        for pieces in _fill(IndexShard(Terms(own, values, edges)), tokens, window):
+        for pieces in _fill(IndexShard(Terms(terms, weights, edges)), tokens, window):
             at, full = 0, last or sum(size for *_, size in pieces) == window
             for i, first, size in pieces:
-                out.append((i, starts[i] + first, size, rows[pieces[0][0]] if full else None, at if full else None))
+                own = ids[begins[i] + first : begins[i] + first + size]
+                if full:
+                    wide = own.astype("<u4").tobytes()
+                    out.append((i, None, starts[i] + first, size, None, zlib.crc32(wide), rows[pieces[0][0]], at, wide if with_ids else None))
+                else:
+                    out.append((i, i, starts[i] + first, size, own.tobytes(), None, None, None, None))
                 at += size
-        picked, start, length, sequence, offset = zip(*out, strict=True)
-        packed = rests.select(["row", "leaf", "second"]).take(pa.array(picked))
-        over = pa.array([i if s is None else None for i, s in zip(picked, sequence, strict=True)], pa.int64())
+        picked, over, start, length, left, crc32, sequence, offset, piece = zip(*out, strict=True)
+        packed, over = rests.take(pa.array(picked)), pa.array(over, pa.int64())
         columns = {
-            "row": packed.column("row"),
             "start": pa.array(start, pa.int64()),
             "tokens": pa.array(length, pa.int64()),
-            "leaf": packed.column("leaf"),
-            "second": packed.column("second"),
-            "terms": terms.take(over),
-            "weights": weights.take(over),
+            "ids": pa.array(left, pa.binary()),
+            "terms": rests.column("terms").take(over),
+            "weights": rests.column("weights").take(over),
+            "ids_crc32": pa.array(crc32, pa.int64()),
             "sequence_id": pa.array(sequence, pa.int64()),
             "offset": pa.array(offset, pa.int64()),
+            "piece": pa.array(piece, pa.binary()),
         }
-        return pa.table(columns)
+        names = [field.split()[0] for field in PACKED_SCHEMA.split(", ")]
+        return pa.table({name: columns[name] if name in columns else packed.column(name) for name in names})
 
     return pack
 
 
-def place_rests(rests: DataFrame, window: int) -> DataFrame:
-    """Where each rest goes: (row, start, length, sequence_id, offset) of its pieces."""
+def pack_rests(rests: DataFrame, window: int, with_ids: bool) -> DataFrame:
+    """The pieces of all rests, as ``pack_documents`` returns them."""
     placed = None
     while True:
         dealt, shards = deal_rests(rests)
         # More tasks than shards, so that few tasks get several.
         packed = dealt.repartition(min(3 * shards, MOST_TASKS) if shards > 1 else 1, "shard").groupBy("shard")
-        packed = stored(packed.applyInArrow(_pack_shard(window, shards == 1), PACKED_SCHEMA), "windows")
-        pieces = packed.where("sequence_id is not null").select("row", "start", F.col("tokens").alias("length"), "sequence_id", "offset")
+        packed = stored(packed.applyInArrow(_pack_shard(window, shards == 1, with_ids), PACKED_SCHEMA), "windows")
+        pieces = packed.where("sequence_id is not null").withColumnRenamed("tokens", "length")
+        pieces = pieces.select(*PIECES, *[F.col("piece").alias("ids")] * with_ids)
         placed = pieces if placed is None else placed.unionByName(pieces)
         if shards == 1:
             return placed
-        rests = packed.where("sequence_id is null").drop("sequence_id", "offset")
+        rests = packed.where("sequence_id is null").drop("ids_crc32", "sequence_id", "offset", "piece")
 
 
-def _cut(window: int, with_ids: bool):
-    """Pieces of each document: the windows it fills, and those of its rest."""
-    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"] + ["ids"] * with_ids
+def _whole_windows(window: int, with_ids: bool):
+    """The windows that documents fill on their own."""
+    names = PIECES + ["ids"] * with_ids
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = []
@@ -440,13 +454,12 @@ def _cut(window: int, with_ids: bool):
             return batch
 
         for batch in batches:
-            for row, doc_id, ids, pieces in zip(*(batch.column(i) for i in range(4)), strict=True):
+            for row, doc_id, ids in zip(*(batch.column(i) for i in range(3)), strict=True):
                 row, doc_id, ids = row.as_py(), doc_id.as_py(), np.frombuffer(ids.as_buffer(), dtype="<u2")
-                whole = [(i * window, window, row + 1 + i, 0) for i in range(len(ids) // window)]
-                for start, length, sequence, offset in whole + [tuple(p.values()) for p in pieces.as_py() or ()]:
-                    wide = ids[start : start + length].astype("<u4").tobytes()
-                    out.append((doc_id, start, length, zlib.crc32(wide), len(ids), sequence, offset) + ((wide,) if with_ids else ()))
-                    if len(out) >= (500 if with_ids else 20_000):
+                for i in range(len(ids) // window):
+                    wide = ids[i * window : (i + 1) * window].astype("<u4").tobytes()
+                    out.append((doc_id, i * window, window, zlib.crc32(wide), len(ids), row + 1 + i, 0) + ((wide,) if with_ids else ()))
+                    if len(out) >= 500:
                         yield rows()
         if out:
             yield rows()
@@ -471,10 +484,9 @@ def pack_documents(documents: DataFrame, tokenizer_path: str | None = None, wind
     idf = np.log1p((count - frequency + 0.5) / (frequency + 0.5))
     mean_length = totals.get(-2, 0) / max(count, 1) or 1.0
     rests = stored(index_rests(tokens, count, idf, mean_length, window), "rests")
-    pieces = place_rests(rests, window)
-    listed = pieces.groupBy("row").agg(F.collect_list(F.struct("start", "length", "sequence_id", "offset")).alias("pieces"))
-    schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-    return tokens.join(listed, "row", "left").select("row", "doc_id", "ids", "pieces").mapInArrow(_cut(window, with_ids), schema + ", ids binary" * with_ids)
+    schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long" + ", ids binary" * with_ids
+    filling = tokens.where(F.octet_length("ids") >= 2 * window).select("row", "doc_id", "ids")
+    return pack_rests(rests, window, with_ids).unionByName(filling.mapInArrow(_whole_windows(window, with_ids), schema))
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
