@@ -3,20 +3,16 @@
 Sets of similar size are joined within a size band.  In a band, two sets with
 a Jaccard similarity of at least ``percent`` differ in at most ``k`` shingles.
 The shingle domain is cut into more than ``k`` partitions by hash, so the two
-sets are equal in at least one partition.  Each set therefore gives one
-signature per subset of the domain that it keeps when the ``k`` partitions
-that can differ are left out one way or another; single partitions are the
-smallest such subsets, and every other one contains them.  Sharing a signature
-is necessary for a link.  Histograms and parity bitmaps of the shingles, which
-never differ by more than the sets do, rule out most false pairs before whole
-sets are compared.
-
-Partitions that are empty, or hold only shingles of very common passages, say
-little and would bring unrelated documents together.  The number of partitions
-leaves a few spare ones for them: a set with no more weak partitions than that
-gives signatures for the others only, since one of those must be equal too.  A
-set with more gives signatures for all.  No link is lost either way, whatever
-counts as common.
+sets are equal in all but ``k`` of them.  What a set has in one partition is a
+signature.  Histograms and parity bitmaps of the shingles, which never differ by
+more than the sets do, rule out most false pairs before whole sets are compared.
+
+Partitions that are empty, or hold a single shingle or only shingles of very common
+passages, say little and would bring unrelated documents together.  All signatures
+are therefore ranked by how much they say, in one order for all sets, and a set gives
+only its ``k + m`` best.  Two sets that link share ``m`` of those at least: the best
+of the partitions in which they are equal.  A document that shares fewer with all
+others together links with nothing.  No link is lost, whatever counts as common.
 
 Documents with equal sets are one class, joined through its smallest document.
 Within the classes that share a signature, all are compared with the smallest
@@ -41,7 +37,8 @@ from encore.llm.storage import batch_rows, stored, stored_alone
 from encore.llm.words import find_words, mix, sequence_hash, text_chunks, window_hashes
 from encore.sources.tables import read_table
 
-SPARE_PARTITIONS = 4
+#: Two linked sets share one signature, and one more for each so many shingles of the largest set in their band.
+SHINGLES_PER_SHARED = 40
 #: Common shingles are those in at least this many of about so many sampled
 #: documents.  The sample decides how much work is saved, never the result.
 COMMON_IN, SAMPLED_DOCUMENTS = 6, 4096
@@ -103,7 +100,7 @@ def band_of(count: int, percent: int) -> int:
 
 
 def _bands(count: int, percent: int) -> Iterator[tuple[int, int]]:
-    """The bands a set is joined in, each with its most differing shingles.
+    """The bands a set is joined in, each with the size of its largest sets.
 
     The larger set of a pair is joined in its own band.  A smaller one also
     enters the next band if that band holds sets it could match.
@@ -113,26 +110,37 @@ def _bands(count: int, percent: int) -> Iterator[tuple[int, int]]:
     for band in (own, own + 1):
         largest = int(np.ceil(growth ** (band + 1))) + 1
         if band == own or band_of(count * 100 // percent + 1, percent) >= band:
-            yield band, 2 * largest * (100 - percent) // (100 + percent)
+            yield band, largest
+
+
+def most_differing(sizes: int, percent: int) -> int:
+    """Shingles that only one of two linked sets has, at most, given the sum of their sizes."""
+    return sizes * (100 - percent) // (100 + percent)
 
 
 def signatures(own: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
-    """Signatures of one set, given the common shingles (both sorted)."""
+    """Signatures of one set, given the common shingles (both sorted).
+
+    The lowest byte of each is the number that two linked sets share at least.
+    """
     out = []
     telling = np.ones(len(own) + 1, dtype=np.int64)
     if len(common):
         telling[1:] = common[np.minimum(np.searchsorted(common, own), len(common) - 1)] != own
     telling[0] = 0
     telling = np.cumsum(telling)
-    for band, differing in _bands(len(own), percent):
-        parts = differing + 1 + SPARE_PARTITIONS
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(own, 7), dtype=np.uint64)))
+    for band, largest in _bands(len(own), percent):
+        shared = min(1 + largest // SHINGLES_PER_SHARED, 255)
+        differing = most_differing(2 * largest, percent)
+        parts = differing + differing // 2 + shared
         # Partitions are ranges of the hash space, so each is a run of the sorted set.
         cuts = np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts)
         edges = np.concatenate(([0], np.searchsorted(own, cuts), [len(own)]))
-        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(own, 7), dtype=np.uint64)))
         marks = mix(sums[edges[1:]] - sums[edges[:-1]] + mix(np.arange(parts, dtype=np.uint64), band + 11), 8)
-        strong = telling[edges[1:]] > telling[edges[:-1]]
-        out.append(marks if parts - strong.sum() > SPARE_PARTITIONS else marks[strong])
+        given = most_differing(len(own) + min(largest, len(own) * 100 // percent), percent) + shared
+        best = np.lexsort((marks, telling[edges[1:]] - telling[edges[:-1]]))[-given:]
+        out.append(marks[best] & np.uint64(~255 & (1 << 64) - 1) | np.uint64(shared))
     return np.concatenate(out).view(np.int64)
 
 
@@ -199,6 +207,13 @@ def _shared_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in held[:2]], names)
 
 
+def _with_enough(shared: DataFrame) -> DataFrame:
+    """The rows of documents that share as many signatures as a link takes."""
+    marked = shared.withColumn("least", F.col("signature").bitwiseAND(F.lit(255)))
+    enough = marked.groupBy("doc_id", "least").agg(F.count("*").alias("n")).where("n >= least").drop("n")
+    return marked.join(enough, ["doc_id", "least"]).select("signature", "doc_id")
+
+
 def _close_across(percent: int):
     """Pairs of different components that their outlines let through.
 
@@ -327,6 +342,18 @@ def _sets_of(documents: DataFrame, size: int) -> DataFrame:
     return documents.mapInArrow(sets, "doc_id long, shingles binary, outline binary, parities binary, n long")
 
 
+def _sent_if_few(ids: DataFrame) -> DataFrame:
+    """Ids to join with texts; unless there are very many, the texts stay where they are."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
+def _first_of_classes(texts: DataFrame, keyed: DataFrame, classes: DataFrame) -> DataFrame:
+    """The texts whose document stands for a class; the others are mostly far fewer."""
+    first = classes.select(F.col("class_id").alias("doc_id"))
+    others = keyed.select("doc_id").distinct().join(first, "doc_id", "left_anti").where("doc_id is not null")
+    return texts.where("doc_id is not null").join(_sent_if_few(others), "doc_id", "left_anti")
+
+
 def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by Jaccard similarity of their word shingles.
 
@@ -349,18 +376,21 @@ def _groups(documents: DataFrame, size: int, percent: int) -> DataFrame:
     classes = stored(
         keyed.where("n_shingles > 0 and doc_id is not null").groupBy("set_key").agg(F.min("doc_id").alias("class_id")), "set-classes"
     )
-    first = texts.join(classes.select(F.col("class_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    first = _first_of_classes(texts, keyed, classes)
     n_documents = keyed.count()
     common = spark.sparkContext.broadcast(_common_shingles(first, n_documents, size))
     marked = first.mapInArrow(_signature_rows(size, percent, common), "signature long, doc_id long")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     batch_rows(spark, 10_000)
-    shared = stored(
-        marked.repartition(parts, "signature").sortWithinPartitions("signature").mapInArrow(_shared_signatures, "signature long, doc_id long"),
-        "shared-signatures",
-    )
+
+    def several(rows: DataFrame) -> DataFrame:
+        found = rows.repartition(parts, "signature").sortWithinPartitions("signature")
+        return stored(found.mapInArrow(_shared_signatures, "signature long, doc_id long"), "shared-signatures")
+
+    shared = several(_with_enough(several(marked)))
     batch_rows(spark, 500)
-    sets = stored(_sets_of(texts.join(shared.select("doc_id").distinct(), "doc_id", "left_semi"), size), "candidate-sets")
+    candidates = shared.select("doc_id").distinct()
+    sets = stored(_sets_of(texts.join(_sent_if_few(candidates), "doc_id", "left_semi"), size), "candidate-sets")
 
     # Compare the members of each signature with the one that shares most with others.
     counts = shared.groupBy("signature").agg(F.count("*").alias("members"))

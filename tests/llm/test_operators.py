@@ -132,6 +132,22 @@ def test_near_duplicates(documents, texts, size, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(sets[i]), lead[i]) for i in sets}
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_only_like_sets_share_signatures(percent):
+    """Linked sets share as many signatures as they say, unrelated ones none."""
+    rng = np.random.default_rng(5)
+    none = np.zeros(0, dtype=np.uint64)
+    given = []
+    for n in [*range(6, 60), *range(60, 900, 20)]:
+        own = np.unique(rng.integers(0, 1 << 64, n, dtype=np.uint64))
+        given.append(ngram_join.signatures(own, percent, none))
+        like = np.sort(rng.permutation(own)[: -(-n * percent // 100)])
+        both = np.intersect1d(given[-1], ngram_join.signatures(like, percent, none))
+        assert len(both) >= (both & 255).min()
+    _, times = np.unique(np.concatenate([np.unique(marks) for marks in given]), return_counts=True)
+    assert (times > 1).sum() == 0
+
+
 def test_components_of_a_long_path(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, 3), (3, 7), (5, 5)]
     found = components.components(spark.createDataFrame(links, "a long, b long")).collect()
