@@ -373,7 +373,7 @@ def plan_shards(sizes: list[tuple[int, int, int]], shard_tokens: int) -> list[tu
                 shard, held = shard + 1, 0
             several = -(-tokens // shard_tokens)
             plan += [(first, second, shard, several) for first, second, _ in unit]
-            shard, held = shard + several - 1, tokens if several == 1 else shard_tokens
+            shard, held = shard + several - 1, held + tokens if several == 1 else shard_tokens
     return plan
 
 

@@ -276,6 +276,14 @@ def test_packing_finds_neighbours_in_all_parts_of_the_table(spark, monkeypatch):
     assert same > 0.8 * sum(sizes)
 
 
+def test_index_shards_hold_no_more_than_their_size():
+    held = Counter()
+    for _, _, shard, several in packing.plan_shards([(leaf, 0, 300) for leaf in range(50)], 1000):
+        held[shard] += 300
+        assert several == 1
+    assert max(held.values()) <= 1000 and len(held) == 17
+
+
 def test_shards(documents, texts):
     rows = sharding.assign_shards(sharding.measure(documents), 7).collect()
     shards = defaultdict(list)
