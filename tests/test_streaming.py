@@ -142,3 +142,18 @@ def test_dedupe_state_carries_across_batches(spark, messages):
     assert got == _kept_by_rule([r.asDict() for r in messages.collect()], 3600)
     batch = {(r["topic"], r["partition"], r["offset"]) for r in resent.drop_copies(messages, 3600).collect()}
     assert batch == got
+
+
+def test_dedupe_shuffles_no_messages(spark, messages):
+    """Copies are taken out where the messages lie; a record delivered twice isn't its own copy."""
+    from encore.streaming import resent
+    base = scratch_dir(spark, "t-twice")
+    rows = messages.select(*resent.OUT_COLUMNS).limit(50)
+    copies = resent.with_payload(rows.where("offset % 2 = 0")).select(*resent.MESSAGE_ID, "timestamp", "payload")
+    plan = resent.without(messages, copies)._jdf.queryExecution().optimizedPlan().toString()
+    assert "rightHint=(strategy=broadcast)" in plan
+    one = messages.where(F.col("value").isNotNull()).limit(1).select(*resent.OUT_COLUMNS)
+    resent.batch_step(f"{base}/state", f"{base}/out", 600)(one.union(one), 0)
+    assert resent.read_kept(spark, f"{base}/out").count() == 1
+    state = spark.read.parquet(f"{base}/state/state/*").first()
+    assert len(state["payload"]) == 32
