@@ -66,12 +66,13 @@ def closed_sessions(stream: DataFrame, gap_seconds: float = 1800, lateness: str
     """Sessions per user by an inactivity gap, emitted once closed.
 
     Byte-identical payloads are dropped within the watermark (copies share
-    their event time).  ``session_window`` merges events closer than its gap;
+    their event time); the state keeps their SHA-256 digests.  ``session_window`` merges events closer than its gap;
     it is given the gap minus one millisecond so that a pause of exactly the
     gap splits sessions, as the batch sessionization does.
     """
     rows = _page_view_stream(stream).withWatermark("t", lateness)
-    rows = rows.where(F.col("userId").isNotNull()).dropDuplicates(["value", "t"])
+    rows = rows.where(F.col("userId").isNotNull()).select("t", "userId", F.unhex(F.sha2("value", 256)).alias("payload"))
+    rows = rows.dropDuplicates(["payload", "t"])
     gap_ms = int(gap_seconds * 1000) - 1
     return (rows.groupBy(F.session_window("t", f"{gap_ms} milliseconds").alias("s"), "userId")
             .agg(F.min("t").alias("session_start"), F.max("t").alias("session_end"),

@@ -157,3 +157,12 @@ def test_dedupe_shuffles_no_messages(spark, messages):
     assert resent.read_kept(spark, f"{base}/out").count() == 1
     state = spark.read.parquet(f"{base}/state/state/*").first()
     assert len(state["payload"]) == 32
+
+
+def test_session_state_keeps_digests_of_payloads(spark, sf0001):
+    base = scratch_dir(spark, "t-state")
+    live.run_closed_sessions(spark, live.topics.table_source(spark, sf0001), base)
+    state = spark.read.format("state-metadata").load(f"{base}/_checkpoint")
+    dedupe = state.where("operatorName = 'dedupe'").first()["operatorId"]
+    keys = spark.read.format("statestore").option("operatorId", dedupe).load(f"{base}/_checkpoint").schema["key"].dataType
+    assert set(keys.names) == {"payload", "t"}
